@@ -73,13 +73,13 @@ def amount_text_to_decimal(text: Column | str, precision: int = 18, scale: int =
     """A decimal number written as text, or null when empty or not numeric."""
     t = _c(text)
     return F.when(t.rlike(DECIMAL_PATTERN),
-                  F.try_cast(t, f"decimal({precision},{scale})"))
+                  t.try_cast(f"decimal({precision},{scale})"))
 
 
 def whole_number(text: Column | str) -> Column:
     """A whole number written as text, or null."""
     t = _c(text)
-    return F.when(t.rlike(WHOLE_PATTERN), F.try_cast(t, "bigint"))
+    return F.when(t.rlike(WHOLE_PATTERN), t.try_cast("bigint"))
 
 
 def mask_phone(tel: Column | str) -> Column:
@@ -100,7 +100,7 @@ def name_tokens(text: Column | str) -> Column:
 def age_from_birthday(birthday: Column | str, as_of: Column | str) -> Column:
     """Whole 365-day years from a yyyy-MM-dd birthday to a date; 0 if unusable."""
     b = _c(birthday)
-    born = F.when(b.rlike(DATE_PATTERN), F.try_to_date(b, F.lit("yyyy-MM-dd")))
+    born = F.when(b.rlike(DATE_PATTERN), F.try_to_date(b, "yyyy-MM-dd"))
     years = F.floor(F.datediff(_c(as_of), born) / 365).cast("int")
     return F.coalesce(years, F.lit(0))
 

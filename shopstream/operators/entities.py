@@ -121,7 +121,7 @@ def shape_orders(candidates: DataFrame) -> DataFrame:
     out[ORDER_FIELDS.index("total_amount")] = \
         amount_text_to_decimal("total_amount").alias("total_amount")
     return ok.select(*out,
-                     F.try_to_date(F.substring("create_time", 1, 10), F.lit("yyyy-MM-dd")).alias("create_date"),
+                     F.try_to_date(F.substring("create_time", 1, 10), "yyyy-MM-dd").alias("create_date"),
                      F.substring("create_time", 12, 2).alias("create_hour"))
 
 
