@@ -56,10 +56,10 @@ g AS (
 SELECT mid, make_timestamp(ws * 1000) AS window_start,
        make_timestamp((ws + 300000) * 1000) AS window_end,
        accounts,
-       CASE WHEN null_uid THEN list_prepend(NULL, list_sort(list_filter(u0, x -> x IS NOT NULL)))
-            ELSE list_sort(list_filter(u0, x -> x IS NOT NULL)) END AS uids,
-       CASE WHEN null_item THEN list_prepend(NULL, list_sort(list_filter(i0, x -> x IS NOT NULL)))
-            ELSE list_sort(list_filter(i0, x -> x IS NOT NULL)) END AS item_ids,
+       CASE WHEN null_uid THEN list_prepend(NULL, list_sort(list_filter(u0, lambda x: x IS NOT NULL)))
+            ELSE list_sort(list_filter(u0, lambda x: x IS NOT NULL)) END AS uids,
+       CASE WHEN null_item THEN list_prepend(NULL, list_sort(list_filter(i0, lambda x: x IS NOT NULL)))
+            ELSE list_sort(list_filter(i0, lambda x: x IS NOT NULL)) END AS item_ids,
        events
 FROM g WHERE accounts >= 3 AND clicks = 0
 """

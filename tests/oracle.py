@@ -7,6 +7,8 @@ import decimal
 import math
 import os
 
+import json
+
 import duckdb
 
 TABLES = ["log_lines", "launch_feed", "action_feed", "binlog_entries", "order_feed",
@@ -24,6 +26,11 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
+    if isinstance(v, str) and v.startswith("{") and v.endswith("}"):
+        try:
+            return ("json", _norm(json.loads(v)))
+        except ValueError:
+            return v
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
