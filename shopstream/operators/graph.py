@@ -14,49 +14,53 @@ from pyspark.sql import functions as F
 from shopstream.session import checkpoint_root
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12,
-             max_iterations: int = 200, block: int = 10) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
+             max_iterations: int = 300, block: int = 15) -> DataFrame:
     """PageRank of a weighted directed graph given as (src, dst, weight) rows.
 
     rank(v) = (1 - d)/N + d * (sum over u->v of rank(u) * w(u,v)/out(u)
-    + sum over nodes u without out-edges of rank(u)/N).  Power iteration
-    until the L1 change of a block of iterations is below ``tolerance``.
-    Returns (node, rank).
+    + sum over nodes u without out-edges of rank(u)/N).
+
+    Because pages without out-edges spread their rank like the teleport
+    step (uniformly), the vector is the normalised solution x / sum(x) of
+    x = (1 - d)/N + d * P'x, where P leaves the missing mass out.  That
+    iteration needs no global sum per step, so each step is one join and
+    one aggregation over the previous vector.  Iterates in blocks of
+    ``block`` steps, checkpointing after each, until the L1 change of a
+    block is below ``tolerance``.  Returns (node, rank).
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
+    # the vector, the nodes and the moves share one hash partitioning on the
+    # node id, so a step shuffles only the aggregated inflow
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     nodes = (edges.select(F.col("src").alias("node"))
-             .union(edges.select(F.col("dst").alias("node"))).distinct())
-    out_w = edges.groupBy("src").agg(F.sum("weight").alias("out_w"))
-    moves = (edges.join(out_w, "src")
-             .select("src", "dst", (F.col("weight") / F.col("out_w")).alias("p"))
-             .checkpoint())
+             .union(edges.select(F.col("dst").alias("node"))).distinct()
+             .repartition(parts, "node").checkpoint())
     n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "node string, rank double")
-    sinks = nodes.join(out_w.select(F.col("src").alias("node")), "node", "left_anti") \
-        .withColumn("sink", F.lit(True))
-    nodes = nodes.join(sinks, "node", "left").select(
-        "node", F.coalesce("sink", F.lit(False)).alias("sink")).checkpoint()
-    ranks = nodes.withColumn("rank", F.lit(1.0 / n)).checkpoint()
+    out_w = edges.groupBy("src").agg(F.sum("weight").alias("out_w"))
+    moves = (edges.join(out_w, "src")
+             .select("src", "dst", (F.col("weight") / F.col("out_w")).alias("p"))
+             .repartition(parts, "src").checkpoint())
     base = (1.0 - damping) / n
-    for done in range(0, max_iterations, block):
-        previous = ranks
+    x = nodes.withColumn("x", F.lit(1.0 / n)).checkpoint()
+    for _ in range(0, max_iterations, block):
+        previous = x
         for _ in range(block):
-            sink_mass = ranks.where("sink").select(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
-            flow = (ranks.join(moves, ranks["node"] == moves["src"])
-                    .groupBy("dst").agg(F.sum(F.col("rank") * F.col("p")).alias("inflow")))
-            ranks = (nodes.join(flow, nodes["node"] == flow["dst"], "left")
-                     .select("node", "sink",
-                             (F.lit(base) + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0))
-                                                             + sink_mass / F.lit(n)))
-                             .alias("rank")))
-        ranks = ranks.checkpoint()
-        change = (ranks.alias("a").join(previous.alias("b"), "node")
-                  .select(F.sum(F.abs(F.col("a.rank") - F.col("b.rank")))).first()[0])
+            flow = (x.join(moves, x["node"] == moves["src"])
+                    .groupBy("dst").agg(F.sum(F.col("x") * F.col("p")).alias("inflow")))
+            x = (nodes.join(flow, nodes["node"] == flow["dst"], "left")
+                 .select("node", (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0)))
+                         .alias("x")))
+        x = x.checkpoint()
+        change = (x.alias("a").join(previous.alias("b"), "node")
+                  .select(F.sum(F.abs(F.col("a.x") - F.col("b.x")))).first()[0])
         if change is not None and change < tolerance:
             break
-    return ranks.select("node", "rank")
+    total = x.select(F.sum("x")).scalar()
+    return x.select("node", (F.col("x") / total).alias("rank"))
 
 
 def bipartite_components(links: DataFrame, left: str, right: str,

@@ -37,14 +37,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     Jobs keep streaming checkpoints, keyed stores and lineage-cutting
     checkpoints below it, so it must be on storage every executor sees.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage "
-            "(for example an HDFS or object-store folder) before running jobs "
-            "that keep state")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at shared storage "
+                "(for example an HDFS or object-store folder) before running jobs "
+                "that keep state")
+        # a single-machine session: its own disk is the shared storage
+        import tempfile
+        root = tempfile.mkdtemp(prefix="shopstream-checkpoints-")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
