@@ -6,11 +6,12 @@ coupons were claimed there with at least three accounts (a missing account
 counts as one) and no item was clicked.  At most one alert per device and
 minute is kept: the alerting window with the latest end.
 
-Batch evaluation works on 5-second panes: actions are aggregated per
-device and pane first, which collapses bursts of a busy device, and only
-panes holding coupons or clicks are spread over the 60 windows that cover
-them.  The event list and item set are assembled afterwards, for alerting
-windows only.
+Evaluation works on 5-second panes: actions are aggregated per device and
+pane first, which collapses bursts of a busy device.  Only coupon accounts
+and click flags are spread over the 60 windows covering each pane, as
+plain rows counted by hashed aggregation; the event list and item set are
+gathered afterwards for the windows that are reported (all alerting
+windows, or just the latest one per device and minute for the alerts).
 """
 
 from __future__ import annotations
@@ -51,42 +52,94 @@ def panes(actions: DataFrame, slide_s: int = 5) -> DataFrame:
                  F.collect_set(F.struct("ts", "evid", "msg_id")).alias("events")))
 
 
-def alert_windows(actions: DataFrame, window_s: int = 300, slide_s: int = 5,
-                  min_accounts: int = 3) -> DataFrame:
-    """Every alerting (device, window) before throttling.
+def _spread(df: DataFrame, per_window: int) -> DataFrame:
+    """Each pane row once per window start that covers it (start in panes)."""
+    return df.withColumn("start", F.explode(F.sequence(F.col("pane") - (per_window - 1),
+                                                       F.col("pane"))))
 
-    ``actions`` needs mid, uid, evid, itemid, ts and msg_id; replays may be
-    present.  Columns: mid, window_start, window_end, accounts, uids,
-    item_ids, events.
+
+def candidate_windows(p: DataFrame, window_s: int = 300, slide_s: int = 5,
+                      min_accounts: int = 3, starts: DataFrame | None = None) -> DataFrame:
+    """Windows with at least ``min_accounts`` coupon accounts: (mid, start, accounts, clicked).
+
+    Accounts are counted as distinct (mid, start, uid) rows, a plain hashed
+    aggregation; only panes with coupons or clicks are spread over the 60
+    windows covering them.  ``starts`` (mid, start) limits the windows.
     """
     per_window = window_s // slide_s
-    p = panes(actions.where(F.col("mid").isNotNull()), slide_s)
-    light = p.where((F.size("uids") > 0) | F.col("clicked")).select("mid", "pane", "uids", "clicked")
-    spread = light.withColumn(
-        "start", F.explode(F.sequence(F.col("pane") - (per_window - 1), F.col("pane"))))
-    candidates = (spread.groupBy("mid", "start")
-                  .agg(F.array_distinct(F.flatten(F.collect_list("uids"))).alias("uids"),
-                       F.max("clicked").alias("clicked")))
-    alerting = candidates.where((F.size("uids") >= min_accounts) & ~F.col("clicked"))
-    covering = alerting.select(
-        "mid", "start", "uids",
-        F.explode(F.sequence(F.col("start"), F.col("start") + (per_window - 1))).alias("pane"))
-    full = (covering.join(p.select("mid", "pane", "items", "events"), ["mid", "pane"])
+    claims = (p.where(F.size("uids") > 0)
+              .select("mid", "pane", F.explode("uids").alias("u"))
+              .select("mid", "pane", F.col("u.uid").alias("uid")))
+    clicks = p.where("clicked").select("mid", "pane")
+    spread_claims = _spread(claims, per_window).select("mid", "start", "uid")
+    spread_clicks = _spread(clicks, per_window).select("mid", "start")
+    if starts is not None:
+        spread_claims = spread_claims.join(starts, ["mid", "start"], "left_semi")
+        spread_clicks = spread_clicks.join(starts, ["mid", "start"], "left_semi")
+    accounts = (spread_claims.distinct().groupBy("mid", "start")
+                .agg(F.count(F.lit(1)).alias("accounts"))
+                .where(F.col("accounts") >= min_accounts))
+    vetoed = spread_clicks.distinct().withColumn("clicked", F.lit(True))
+    return (accounts.join(vetoed, ["mid", "start"], "left")
+            .withColumn("clicked", F.coalesce("clicked", F.lit(False))))
+
+
+def with_payload(windows: DataFrame, p: DataFrame, window_s: int = 300,
+                 slide_s: int = 5) -> DataFrame:
+    """Add window_start/end, uids, item_ids and events to (mid, start, ...) windows.
+
+    Gathers the covering panes of each given window only.
+    """
+    per_window = window_s // slide_s
+    covering = windows.withColumn(
+        "pane", F.explode(F.sequence(F.col("start"), F.col("start") + (per_window - 1))))
+    extra = [c for c in windows.columns if c not in ("mid", "start")]
+    full = (covering.join(p.select("mid", "pane", "uids", "items", "events"), ["mid", "pane"])
             .groupBy("mid", "start")
-            .agg(F.first("uids").alias("uids"),
+            .agg(*[F.first(c).alias(c) for c in extra],
+                 F.array_distinct(F.flatten(F.collect_list("uids"))).alias("uids"),
                  F.array_distinct(F.flatten(F.collect_list("items"))).alias("items"),
                  F.flatten(F.collect_list("events")).alias("events")))
     start_ms = F.col("start") * (slide_s * 1000)
     return full.select(
-        "mid",
+        "mid", *extra,
         F.timestamp_millis(start_ms).alias("window_start"),
         F.timestamp_millis(start_ms + window_s * 1000).alias("window_end"),
-        F.size("uids").cast("bigint").alias("accounts"),
         _sorted_values(F.col("uids"), "uid").alias("uids"),
         _sorted_values(F.col("items"), "itemid").alias("item_ids"),
         _events_in_order(F.array_distinct(F.col("events"))).alias("events"))
 
 
+def alert_windows(actions: DataFrame, window_s: int = 300, slide_s: int = 5,
+                  min_accounts: int = 3) -> DataFrame:
+    """Every alerting (device, window) before throttling.
+
+    ``actions`` needs mid, uid, evid, itemid, ts and msg_id; replays may be
+    present.  Columns: mid, window_start, window_end, accounts, uids,
+    item_ids, events.
+    """
+    p = panes(actions.where(F.col("mid").isNotNull()), slide_s)
+    alerting = candidate_windows(p, window_s, slide_s, min_accounts).where(~F.col("clicked"))
+    return with_payload(alerting.select("mid", "start", "accounts"), p, window_s, slide_s) \
+        .select("mid", "window_start", "window_end", "accounts", "uids", "item_ids", "events")
+
+
+def latest_per_minute(windows: DataFrame, window_s: int = 300, slide_s: int = 5) -> DataFrame:
+    """The latest-starting window per device and minute of window end: (mid, start)."""
+    end_ms = (F.col("start") * slide_s + window_s) * 1000
+    return (windows.groupBy("mid", F.floor(end_ms / 60_000).alias("minute"))
+            .agg(F.max("start").alias("start")).select("mid", "start"))
+
+
+def coupon_alerts(actions: DataFrame, window_s: int = 300, slide_s: int = 5,
+                  min_accounts: int = 3) -> DataFrame:
+    """The throttled alerts straight from actions: payload only for the kept windows."""
+    p = panes(actions.where(F.col("mid").isNotNull()), slide_s)
+    alerting = candidate_windows(p, window_s, slide_s, min_accounts).where(~F.col("clicked"))
+    kept = latest_per_minute(alerting, window_s, slide_s)
+    return throttle_alerts(with_payload(kept, p, window_s, slide_s))
+
+
 def throttle_alerts(windows: DataFrame) -> DataFrame:
     """One alert per device and minute of window end: the latest-ending window.
 
@@ -101,29 +154,18 @@ def throttle_alerts(windows: DataFrame) -> DataFrame:
     return best.select("alert_id", "a.mid", "a.uids", "a.item_ids", "a.events", "a.ts")
 
 
-def window_profiles(events: DataFrame, window_s: int = 300, slide_s: int = 5) -> DataFrame:
-    """Streaming form: per device and sliding window, the sets an alert needs.
+def pane_profiles(events: DataFrame, slide_s: int = 5) -> DataFrame:
+    """Streaming form of :func:`panes`: profiles per device and event-time pane.
 
-    Aggregates are sets or maxima, so a replayed message changes nothing and
-    an updated window carries its whole content.
+    Grouping on an event-time window lets the state store drop a pane once
+    the watermark passes it.  Aggregates are sets or maxima, so a replayed
+    message changes nothing and an updated pane carries its whole content.
     """
     coupon = _is(COUPON)
-    return (events.groupBy("mid", F.window("event_time", f"{window_s} seconds",
-                                           f"{slide_s} seconds"))
-            .agg(F.collect_set(F.when(coupon, F.struct("uid"))).alias("uids"),
-                 F.collect_set(F.when(coupon, F.struct("itemid"))).alias("items"),
-                 F.max(_is(CLICK)).alias("clicked"),
-                 F.collect_set(F.struct("ts", "evid", "msg_id")).alias("events")))
-
-
-def profile_alerts(profiles: DataFrame, min_accounts: int = 3) -> DataFrame:
-    """Window profiles with their alert flag and alert payload."""
-    return profiles.select(
-        "mid",
-        F.col("window.start").alias("window_start"),
-        F.col("window.end").alias("window_end"),
-        ((F.size("uids") >= min_accounts) & ~F.col("clicked")).alias("alerting"),
-        F.size("uids").cast("bigint").alias("accounts"),
-        _sorted_values(F.col("uids"), "uid").alias("uids"),
-        _sorted_values(F.col("items"), "itemid").alias("item_ids"),
-        _events_in_order(F.col("events")).alias("events"))
+    grouped = (events.groupBy("mid", F.window("event_time", f"{slide_s} seconds"))
+               .agg(F.collect_set(F.when(coupon, F.struct("uid"))).alias("uids"),
+                    F.collect_set(F.when(coupon, F.struct("itemid"))).alias("items"),
+                    F.max(_is(CLICK)).alias("clicked"),
+                    F.collect_set(F.struct("ts", "evid", "msg_id")).alias("events")))
+    return grouped.select("mid", F.floor(F.unix_millis("window.start") / (slide_s * 1000))
+                          .alias("pane"), "uids", "items", "clicked", "events")

@@ -67,7 +67,7 @@ FROM g WHERE accounts >= 3 AND clicks = 0
 
 def coupon_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts the coupon-abuse load stores, computed in one batch pass."""
-    return alert_ops.throttle_alerts(alert_windows(spark, data_dir))
+    return alert_ops.coupon_alerts(action_rows(read_table(spark, data_dir, "action_feed")))
 
 
 def alert_summary_daily(spark: SparkSession, data_dir: str) -> DataFrame:
