@@ -59,29 +59,33 @@ def _spread(df: DataFrame, per_window: int) -> DataFrame:
 
 
 def candidate_windows(p: DataFrame, window_s: int = 300, slide_s: int = 5,
-                      min_accounts: int = 3, starts: DataFrame | None = None) -> DataFrame:
+                      min_accounts: int = 3, changed: str | None = None) -> DataFrame:
     """Windows with at least ``min_accounts`` coupon accounts: (mid, start, accounts, clicked).
 
     Accounts are counted as distinct (mid, start, uid) rows, a plain hashed
     aggregation; only panes with coupons or clicks are spread over the 60
-    windows covering them.  ``starts`` (mid, start) limits the windows.
+    windows covering them.  With ``changed`` (a boolean pane column), only
+    windows whose coupon or click panes include a changed one are returned:
+    the others cannot have changed their accounts or veto.
     """
     per_window = window_s // slide_s
+    flag = F.col(changed) if changed else F.lit(True)
     claims = (p.where(F.size("uids") > 0)
-              .select("mid", "pane", F.explode("uids").alias("u"))
-              .select("mid", "pane", F.col("u.uid").alias("uid")))
-    clicks = p.where("clicked").select("mid", "pane")
-    spread_claims = _spread(claims, per_window).select("mid", "start", "uid")
-    spread_clicks = _spread(clicks, per_window).select("mid", "start")
-    if starts is not None:
-        spread_claims = spread_claims.join(starts, ["mid", "start"], "left_semi")
-        spread_clicks = spread_clicks.join(starts, ["mid", "start"], "left_semi")
-    accounts = (spread_claims.distinct().groupBy("mid", "start")
-                .agg(F.count(F.lit(1)).alias("accounts"))
+              .select("mid", "pane", flag.alias("touched"), F.explode("uids").alias("u"))
+              .select("mid", "pane", "touched", F.col("u.uid").alias("uid")))
+    clicks = p.where("clicked").select("mid", "pane", flag.alias("touched"))
+    per_account = (_spread(claims, per_window).groupBy("mid", "start", "uid")
+                   .agg(F.max("touched").alias("touched")))
+    accounts = (per_account.groupBy("mid", "start")
+                .agg(F.count(F.lit(1)).alias("accounts"), F.max("touched").alias("touched"))
                 .where(F.col("accounts") >= min_accounts))
-    vetoed = spread_clicks.distinct().withColumn("clicked", F.lit(True))
-    return (accounts.join(vetoed, ["mid", "start"], "left")
-            .withColumn("clicked", F.coalesce("clicked", F.lit(False))))
+    vetoed = (_spread(clicks, per_window).groupBy("mid", "start")
+              .agg(F.max("touched").alias("click_touched")))
+    out = (accounts.join(vetoed, ["mid", "start"], "left")
+           .withColumn("clicked", F.col("click_touched").isNotNull()))
+    if changed:
+        out = out.where(F.col("touched") | F.coalesce("click_touched", F.lit(False)))
+    return out.select("mid", "start", "accounts", "clicked")
 
 
 def with_payload(windows: DataFrame, p: DataFrame, window_s: int = 300,
