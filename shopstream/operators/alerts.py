@@ -7,16 +7,16 @@ counts as one) and no item was clicked.  At most one alert per device and
 minute is kept: the alerting window with the latest end.
 
 Evaluation works on 5-second panes: actions are aggregated per device and
-pane first, which collapses bursts of a busy device.  Only coupon accounts
-and click flags are spread over the 60 windows covering each pane, as
-plain rows counted by hashed aggregation; the event list and item set are
-gathered afterwards for the windows that are reported (all alerting
+pane first, which collapses bursts of a busy device.  Window account
+counts come from a sweep over merged intervals of covered window starts
+(no copy of each pane into its 60 windows); the event list and item set
+are gathered afterwards for the windows that are reported (all alerting
 windows, or just the latest one per device and minute for the alerts).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 COUPON = "coupon"
@@ -52,40 +52,81 @@ def panes(actions: DataFrame, slide_s: int = 5) -> DataFrame:
                  F.collect_set(F.struct("ts", "evid", "msg_id")).alias("events")))
 
 
-def _spread(df: DataFrame, per_window: int) -> DataFrame:
-    """Each pane row once per window start that covers it (start in panes)."""
-    return df.withColumn("start", F.explode(F.sequence(F.col("pane") - (per_window - 1),
-                                                       F.col("pane"))))
+PANES_PER_BUCKET = 17_280  # 5-second panes in a UTC day: the sweep's unit of work
+
+
+def _covered_starts(rows: DataFrame, keys: list[str], per_window: int) -> DataFrame:
+    """Merge the window starts covered by each group's panes into intervals [a, b].
+
+    A pane p lies in the windows starting at p - (per_window - 1) .. p, so
+    panes of one (mid, *keys) group closer than ``per_window + 1`` panes
+    give overlapping or touching ranges and merge into one interval.
+    """
+    w = Window.partitionBy("mid", *keys).orderBy("pane")
+    gap = F.col("pane") - F.lag("pane").over(w)
+    island = F.sum(F.when(gap.isNull() | (gap > per_window), 1).otherwise(0)).over(
+        w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (rows.withColumn("island", island)
+            .groupBy("mid", *keys, "island")
+            .agg((F.min("pane") - (per_window - 1)).alias("a"), F.max("pane").alias("b"))
+            .select("mid", "a", "b"))
+
+
+def _deltas(intervals: DataFrame, counter: str) -> DataFrame:
+    """+1 at each interval start and -1 after its end, cut at day-bucket edges."""
+    pieces = intervals.withColumn(
+        "bucket", F.explode(F.sequence(F.floor(F.col("a") / PANES_PER_BUCKET),
+                                       F.floor(F.col("b") / PANES_PER_BUCKET))))
+    lo = F.greatest("a", F.col("bucket") * PANES_PER_BUCKET)
+    hi = F.least("b", (F.col("bucket") + 1) * PANES_PER_BUCKET - 1)
+    zeros = {c: F.lit(0) for c in ("acc", "clk", "chg")}
+    up = pieces.select("mid", "bucket", lo.alias("pos"),
+                       *[(F.lit(1) if c == counter else z).alias(c) for c, z in zeros.items()])
+    down = pieces.select("mid", "bucket", (hi + 1).alias("pos"),
+                         *[(F.lit(-1) if c == counter else z).alias(c) for c, z in zeros.items()])
+    return up.unionByName(down)
 
 
 def candidate_windows(p: DataFrame, window_s: int = 300, slide_s: int = 5,
                       min_accounts: int = 3, changed: str | None = None) -> DataFrame:
     """Windows with at least ``min_accounts`` coupon accounts: (mid, start, accounts, clicked).
 
-    Accounts are counted as distinct (mid, start, uid) rows, a plain hashed
-    aggregation; only panes with coupons or clicks are spread over the 60
-    windows covering them.  With ``changed`` (a boolean pane column), only
-    windows whose coupon or click panes include a changed one are returned:
-    the others cannot have changed their accounts or veto.
+    A sweep instead of spreading each pane over its 60 windows: each
+    account's coupon panes become merged intervals of covered window
+    starts, clicks likewise; +1/-1 markers summed in start order per device
+    and day give, for every run of starts, how many accounts cover it and
+    whether a click does.  Only runs with enough accounts are expanded into
+    windows.  With ``changed`` (a boolean pane column), only windows whose
+    coupon or click panes include a changed one are returned.
     """
     per_window = window_s // slide_s
-    flag = F.col(changed) if changed else F.lit(True)
     claims = (p.where(F.size("uids") > 0)
-              .select("mid", "pane", flag.alias("touched"), F.explode("uids").alias("u"))
-              .select("mid", "pane", "touched", F.col("u.uid").alias("uid")))
-    clicks = p.where("clicked").select("mid", "pane", flag.alias("touched"))
-    per_account = (_spread(claims, per_window).groupBy("mid", "start", "uid")
-                   .agg(F.max("touched").alias("touched")))
-    accounts = (per_account.groupBy("mid", "start")
-                .agg(F.count(F.lit(1)).alias("accounts"), F.max("touched").alias("touched"))
-                .where(F.col("accounts") >= min_accounts))
-    vetoed = (_spread(clicks, per_window).groupBy("mid", "start")
-              .agg(F.max("touched").alias("click_touched")))
-    out = (accounts.join(vetoed, ["mid", "start"], "left")
-           .withColumn("clicked", F.col("click_touched").isNotNull()))
+              .select("mid", "pane", F.explode("uids").alias("u"))
+              .select("mid", "pane", F.col("u.uid").alias("uid")))
+    markers = (_deltas(_covered_starts(claims, ["uid"], per_window), "acc")
+               .unionByName(_deltas(_covered_starts(p.where("clicked").select("mid", "pane"),
+                                                    [], per_window), "clk")))
+    if changed:
+        light = p.where(F.col(changed) & ((F.size("uids") > 0) | F.col("clicked")))
+        markers = markers.unionByName(
+            _deltas(_covered_starts(light.select("mid", "pane"), [], per_window), "chg"))
+    points = (markers.repartition("mid", "bucket")
+              .groupBy("mid", "bucket", "pos")
+              .agg(F.sum("acc").alias("acc"), F.sum("clk").alias("clk"), F.sum("chg").alias("chg")))
+    w = Window.partitionBy("mid", "bucket").orderBy("pos")
+    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    runs = points.select(
+        "mid", "pos", F.lead("pos").over(w).alias("next_pos"),
+        F.sum("acc").over(running).alias("accounts"),
+        F.sum("clk").over(running).alias("clicks"),
+        F.sum("chg").over(running).alias("changes"))
+    keep = F.col("next_pos").isNotNull() & (F.col("accounts") >= min_accounts)
     if changed:
-        out = out.where(F.col("touched") | F.coalesce("click_touched", F.lit(False)))
-    return out.select("mid", "start", "accounts", "clicked")
+        keep = keep & (F.col("changes") > 0)
+    return runs.where(keep).select(
+        "mid", F.explode(F.sequence("pos", F.col("next_pos") - 1)).alias("start"),
+        F.col("accounts").cast("bigint").alias("accounts"),
+        (F.col("clicks") > 0).alias("clicked"))
 
 
 def with_payload(windows: DataFrame, p: DataFrame, window_s: int = 300,

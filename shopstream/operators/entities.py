@@ -103,8 +103,14 @@ def order_messages(order_feed: DataFrame) -> DataFrame:
     return one_per_message(order_feed)
 
 
-def order_candidates(order_feed: DataFrame) -> DataFrame:
-    """One row per order id, taken from its smallest msg_id, valid or not."""
+def order_candidates(order_feed: DataFrame, fields: list[str] | None = None) -> DataFrame:
+    """One row per order id, taken from its smallest msg_id, valid or not.
+
+    ``fields`` names the order fields a job needs; the rest are not read.
+    """
+    if fields is not None:
+        keep = ["msg_id", "arrival_ts", "id", "create_time", "total_amount"]
+        order_feed = order_feed.select(*keep, *[f for f in fields if f not in keep])
     return keep_first_by(order_feed, ["id"], ["msg_id"])
 
 
@@ -116,10 +122,9 @@ def shape_orders(candidates: DataFrame) -> DataFrame:
     amount becomes a decimal (null when unusable) and the phone is masked.
     """
     ok = candidates.where(is_exact_datetime("create_time"))
-    out = [F.col(c) for c in ORDER_FIELDS]
-    out[ORDER_FIELDS.index("consignee_tel")] = mask_phone("consignee_tel").alias("consignee_tel")
-    out[ORDER_FIELDS.index("total_amount")] = \
-        amount_text_to_decimal("total_amount").alias("total_amount")
+    shaped = {"consignee_tel": mask_phone("consignee_tel").alias("consignee_tel"),
+              "total_amount": amount_text_to_decimal("total_amount").alias("total_amount")}
+    out = [shaped.get(c, F.col(c)) for c in ORDER_FIELDS if c in candidates.columns]
     return ok.select(*out,
                      F.try_to_date(F.substring("create_time", 1, 10), "yyyy-MM-dd").alias("create_date"),
                      F.substring("create_time", 12, 2).alias("create_hour"))
@@ -134,13 +139,20 @@ def order_rejects(candidates: DataFrame) -> DataFrame:
     return bad.select("msg_id", "id", reason.alias("reason"))
 
 
-def accepted_orders(order_feed: DataFrame) -> DataFrame:
-    """The orders the order table holds: one per id, valid creation time."""
-    return shape_orders(order_candidates(order_feed))
+def accepted_orders(order_feed: DataFrame, fields: list[str] | None = None) -> DataFrame:
+    """The orders the order table holds: one per id, valid creation time.
+
+    With ``fields``, only those order fields (besides id, creation time and
+    amount) are read and returned.
+    """
+    return shape_orders(order_candidates(order_feed, fields))
 
 
-def order_lines(order_detail_feed: DataFrame) -> DataFrame:
+def order_lines(order_detail_feed: DataFrame, fields: list[str] | None = None) -> DataFrame:
     """One row per order line id, from its smallest msg_id (earliest arrival)."""
+    if fields is not None:
+        keep = ["msg_id", "arrival_ts", "id", "order_id"]
+        order_detail_feed = order_detail_feed.select(*keep, *[f for f in fields if f not in keep])
     return keep_first_by(order_detail_feed, ["id"], ["msg_id"])
 
 

@@ -29,12 +29,21 @@ def matches(keyword: str):
             & F.forall(wanted, lambda t: F.array_contains(have, t)))
 
 
+def hits_of(sales: DataFrame, day, keyword: str) -> DataFrame:
+    """Sales of one day whose product name holds every keyword token."""
+    return sales.where((F.col("dt") == day) & matches(keyword))
+
+
+def positioned(hits: DataFrame) -> DataFrame:
+    """Hits with their 1-based position in the paging order."""
+    keyed = hits.withColumn("name_tokens", F.size(name_tokens("sku_name")))
+    return global_positions(keyed, [F.asc("name_tokens"), F.asc("order_detail_id")]) \
+        .drop("name_tokens")
+
+
 def search(sales: DataFrame, day, keyword: str) -> DataFrame:
     """Hits of one day with their 1-based position in the paging order."""
-    hits = sales.where((F.col("dt") == day) & matches(keyword)) \
-        .withColumn("name_tokens", F.size(name_tokens("sku_name")))
-    return global_positions(hits, [F.asc("name_tokens"), F.asc("order_detail_id")]) \
-        .drop("name_tokens")
+    return positioned(hits_of(sales, day, keyword))
 
 
 def percent(n, total):
@@ -46,9 +55,10 @@ def report(hits: DataFrame, page: int, size: int, top_genders: int = 2,
            top_ages: int = 100) -> DataFrame:
     """One row: hit count, gender and age-band shares, and one page of ids.
 
-    Counts are reduced to (gender, age) first; the facets then work on that
-    small table (bounded by distinct genders and ages).  The pieces are one
-    row each and are merged with a union and one aggregate, not a join.
+    ``hits`` are unordered: counts are reduced to (gender, age) first and
+    the facets work on that small table (bounded by distinct genders and
+    ages), while only the page needs positions.  The pieces are one row
+    each and are merged with a union and one aggregate, not a join.
     """
     counts = hits.groupBy("user_gender", "user_age").agg(F.count(F.lit(1)).alias("n"))
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("total"))
@@ -63,7 +73,7 @@ def report(hits: DataFrame, page: int, size: int, top_genders: int = 2,
                  F.sum(F.when(F.col("user_age").between(20, 30), F.col("n"))).alias("n_mid"),
                  F.sum(F.when(F.col("user_age") > 30, F.col("n"))).alias("n_old")))
     first, last = (page - 1) * size + 1, page * size
-    page_ids = (hits.where(F.col("position").between(first, last))
+    page_ids = (positioned(hits).where(F.col("position").between(first, last))
                 .agg(F.sort_array(F.collect_list(F.struct("position", "order_detail_id")))
                      .alias("page")))
     cols = ["total", "n_m", "n_f", "n_young", "n_mid", "n_old"]

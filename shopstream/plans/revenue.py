@@ -17,9 +17,13 @@ from shopstream.operators.entities import accepted_orders, order_lines
 from shopstream.sources import read_table
 
 
-def orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accepted orders, one per id, in the order table's layout."""
-    return accepted_orders(read_table(spark, data_dir, "order_feed"))
+def orders(spark: SparkSession, data_dir: str, fields: list[str] | None = None) -> DataFrame:
+    """Accepted orders, one per id, in the order table's layout.
+
+    ``fields`` limits the order fields read (id, creation time and amount
+    always come), so a job reads only the columns it uses.
+    """
+    return accepted_orders(read_table(spark, data_dir, "order_feed"), fields)
 
 
 ORDERS_SQL = """
@@ -51,7 +55,7 @@ def _amount(df: DataFrame) -> DataFrame:
 
 def revenue_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per creation date: orders, summed amount, orders without an amount, mean amount."""
-    o = _amount(orders(spark, data_dir))
+    o = _amount(orders(spark, data_dir, []))
     per = (o.groupBy("create_date")
            .agg(F.count(F.lit(1)).alias("orders"),
                 F.sum("total_amount").cast("double").alias("amount"),
@@ -74,7 +78,7 @@ def _sum0(col: str = "total_amount"):
 
 def revenue_by_province_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per creation date and province id: orders and amount, with the province name."""
-    per = (orders(spark, data_dir).groupBy("create_date", "province_id")
+    per = (orders(spark, data_dir, ["province_id"]).groupBy("create_date", "province_id")
            .agg(F.count(F.lit(1)).alias("orders"), _sum0().alias("amount")))
     provinces = read_table(spark, data_dir, "provinces").select(
         F.col("province_id").cast("string").alias("pid"), "province_name")
@@ -93,7 +97,7 @@ GROUP BY create_date, o.province_id, p.province_name
 
 def order_status_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per creation date and status: orders, amount and share of the day's orders."""
-    per = (orders(spark, data_dir).groupBy("create_date", "order_status")
+    per = (orders(spark, data_dir, ["order_status"]).groupBy("create_date", "order_status")
            .agg(F.count(F.lit(1)).alias("orders"), _sum0().alias("amount")))
     day = F.sum("orders").over(Window.partitionBy("create_date"))
     return per.withColumn("share", F.col("orders") / day)
@@ -109,7 +113,7 @@ FROM o GROUP BY create_date, order_status
 
 def payment_way_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per creation date and payment method: orders and amount."""
-    return (orders(spark, data_dir).groupBy("create_date", "payment_way")
+    return (orders(spark, data_dir, ["payment_way"]).groupBy("create_date", "payment_way")
             .agg(F.count(F.lit(1)).alias("orders"), _sum0().alias("amount")))
 
 
@@ -126,7 +130,7 @@ def top_buyers(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     Planned as a distributed take-ordered: each partition keeps its best k
     before anything is gathered.
     """
-    per = (orders(spark, data_dir).where(F.col("user_id").isNotNull())
+    per = (orders(spark, data_dir, ["user_id"]).where(F.col("user_id").isNotNull())
            .groupBy("user_id")
            .agg(F.count(F.lit(1)).alias("orders"),
                 F.coalesce(F.sum("total_amount"), F.lit(0)).alias("amount_dec")))
@@ -151,7 +155,7 @@ def first_order_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     Orders are first reduced to (buyer, date) pairs, so a buyer with a huge
     share of orders is one small row per day before the per-buyer window.
     """
-    pairs = (orders(spark, data_dir).where(F.col("user_id").isNotNull())
+    pairs = (orders(spark, data_dir, ["user_id"]).where(F.col("user_id").isNotNull())
              .select("user_id", "create_date").distinct())
     first = F.min("create_date").over(Window.partitionBy("user_id"))
     return (pairs.withColumn("first_date", first).groupBy("create_date")
@@ -170,7 +174,7 @@ FROM b JOIN f USING (user_id) GROUP BY create_date
 
 def unknown_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per creation date: orders whose buyer never appears in the user topic."""
-    o = orders(spark, data_dir)
+    o = orders(spark, data_dir, ["user_id"])
     known = read_table(spark, data_dir, "user_feed").select(F.col("id").alias("known_id")).distinct()
     flagged = o.join(known, o["user_id"] == known["known_id"], "left") \
         .withColumn("unknown", F.col("known_id").isNull())
@@ -210,7 +214,7 @@ def approx_order_amount_quantiles(spark: SparkSession, data_dir: str,
     Greenwald-Khanna summaries merged across partitions: no global sort, and
     every value returned is one of the day's amounts.
     """
-    o = orders(spark, data_dir).where(F.col("total_amount").isNotNull()) \
+    o = orders(spark, data_dir, []).where(F.col("total_amount").isNotNull()) \
         .withColumn("amount", F.col("total_amount").cast("double"))
     q = F.percentile_approx("amount", [0.5, 0.9, 0.99], accuracy)
     per = o.groupBy("create_date").agg(F.count(F.lit(1)).alias("n_amounts"), q.alias("q"))
@@ -225,7 +229,7 @@ def order_amount_forecast(spark: SparkSession, data_dir: str, history_days: int
     without orders in an hour counts as 0 for that hour.  The 24 hour rows
     come from one small scaffold so hours without any history still show.
     """
-    o = orders(spark, data_dir)
+    o = orders(spark, data_dir, [])
     last = o.select(F.max("create_date")).scalar()
     recent = o.where(F.col("create_date") > F.date_sub(last, history_days))
     per_hour = recent.groupBy("create_hour").agg(_sum0().alias("amount"))
@@ -239,8 +243,8 @@ def order_amount_forecast(spark: SparkSession, data_dir: str, history_days: int
 
 def order_basket_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per accepted order: lines, units and line amount against the stated total."""
-    o = orders(spark, data_dir)
-    lines = order_lines(read_table(spark, data_dir, "order_detail_feed"))
+    o = orders(spark, data_dir, [])
+    lines = order_lines(read_table(spark, data_dir, "order_detail_feed"), ["order_price", "sku_num"])
     num = whole_number("sku_num")
     price = amount_text_to_decimal("order_price")
     per_order = (lines.groupBy("order_id")
