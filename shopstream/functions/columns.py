@@ -108,3 +108,10 @@ def age_from_birthday(birthday: Column | str, as_of: Column | str) -> Column:
 def share(part: Column | str, whole: Column | str) -> Column:
     """part / whole as a double, null when whole is 0."""
     return F.try_divide(_c(part).cast("double"), _c(whole).cast("double"))
+
+
+def day_start_ms(day: str) -> int:
+    """Epoch milliseconds of 00:00 UTC on a yyyy-MM-dd day (for scan-level ts ranges)."""
+    import datetime as _dt
+    d = _dt.date.fromisoformat(day)
+    return (d - _dt.date(1970, 1, 1)).days * MS_PER_DAY

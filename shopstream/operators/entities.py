@@ -82,13 +82,13 @@ def first_launch_per_day(launch_rows_df: DataFrame) -> DataFrame:
     """The daily-active rows: each device's earliest launch of each day.
 
     Ties on ``ts`` go to the smaller msg_id.  Replays cannot change a
-    smallest row, so the input may still hold them.
+    smallest row, so the input may still hold them.  Columns the input
+    lacks are left out, so callers can select only what they use.
     """
-    picked = keep_first_by(
-        launch_rows_df.select("log_date", "mid", "ts", "msg_id", "uid", "appid", "area",
-                              "os", "ch", "type", "vs", "log_hour"),
-        ["log_date", "mid"], ["ts", "msg_id"])
-    return picked
+    wanted = ["log_date", "mid", "ts", "msg_id", "uid", "appid", "area", "os", "ch", "type",
+              "vs", "log_hour"]
+    present = [c for c in wanted if c in launch_rows_df.columns]
+    return keep_first_by(launch_rows_df.select(*present), ["log_date", "mid"], ["ts", "msg_id"])
 
 
 def daily_active_table(first_launches: DataFrame) -> DataFrame:
@@ -109,7 +109,7 @@ def order_candidates(order_feed: DataFrame, fields: list[str] | None = None) ->
     ``fields`` names the order fields a job needs; the rest are not read.
     """
     if fields is not None:
-        keep = ["msg_id", "arrival_ts", "id", "create_time", "total_amount"]
+        keep = ["msg_id", "id", "create_time", "total_amount"]
         order_feed = order_feed.select(*keep, *[f for f in fields if f not in keep])
     return keep_first_by(order_feed, ["id"], ["msg_id"])
 

@@ -219,11 +219,13 @@ def top_devices_daily(spark: SparkSession, data_dir: str, k: int = 10) -> DataFr
     per = (_actions(spark, data_dir).groupBy("log_date", "mid")
            .agg(F.count(F.lit(1)).alias("actions"),
                 F.count_if(_is("coupon")).alias("coupon_claims")))
-    per = per.withColumn("share", F.col("actions") / F.sum("actions").over(
-        Window.partitionBy("log_date")))
     ranked = top_k_per_group(per, ["log_date"], [F.desc("actions"), F.asc("mid")], k)
-    return ranked.select("log_date", F.col("rank").cast("int"), "mid", "actions",
-                         "coupon_claims", "share")
+    # day totals come from an aggregate (one row per day), not a window that
+    # would hold every device of a day in one task
+    days = per.groupBy("log_date").agg(F.sum("actions").alias("day_actions"))
+    return (ranked.join(days, "log_date")
+            .select("log_date", F.col("rank").cast("int"), "mid", "actions", "coupon_claims",
+                    (F.col("actions") / F.col("day_actions")).alias("share")))
 
 
 TOP_DEVICES_DAILY_SQL = _ACTIONS_SQL + """
