@@ -6,53 +6,44 @@ coupons were claimed there with at least three accounts (a missing account
 counts as one) and no item was clicked.  At most one alert per device and
 minute is kept: the alerting window with the latest end.
 
-Evaluation works on 5-second panes: actions are aggregated per device and
-pane first, which collapses bursts of a busy device.  Window account
-counts come from a sweep over merged intervals of covered window starts
-(no copy of each pane into its 60 windows); the event list and item set
-are gathered afterwards for the windows that are reported (all alerting
-windows, or just the latest one per device and minute for the alerts).
+Time is cut into 5-second panes; a window is 60 consecutive panes.  Window
+account counts come from a sweep: each account's coupon panes of a device
+become merged intervals of the window starts they fall in, clicks likewise,
+and +1/-1 markers summed in start order (per device and day) give runs of
+starts with the same account count and click state.  Nothing is copied
+into each of its 60 windows across a shuffle.  Window content (accounts,
+items, events) is gathered afterwards, per run, only for the windows that
+are reported: every alerting window, or one per device and minute.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 COUPON = "coupon"
 CLICK = "clickItem"
+PANES_PER_BUCKET = 17_280  # 5-second panes in a UTC day: the sweep's unit of work
 
 
-def _is(evid: str):
+def _is(evid: str) -> Column:
     return F.coalesce(F.col("evid") == F.lit(evid), F.lit(False))
 
 
-def _sorted_values(arr, field: str):
-    """Sort an array of one-field structs (nulls first) and unwrap the field."""
-    return F.transform(F.sort_array(arr), lambda s: s[field])
-
-
-def _events_in_order(arr):
-    """evid of (ts, evid, msg_id) structs ordered by ts, then evid, nulls first."""
-    return F.transform(F.sort_array(arr), lambda s: s["evid"])
+def with_panes(actions: DataFrame, slide_s: int = 5) -> DataFrame:
+    """Actions with a device, tagged with their pane (replays may remain)."""
+    return (actions.where(F.col("mid").isNotNull())
+            .withColumn("pane", F.floor(F.col("ts") / (slide_s * 1000))))
 
 
-def panes(actions: DataFrame, slide_s: int = 5) -> DataFrame:
-    """Per device and pane: coupon accounts and items, click flag, all events.
-
-    Sets of structs keep a missing account or item as a value of its own;
-    replays of a message fold into one set element.
-    """
-    coupon = _is(COUPON)
-    return (actions.withColumn("pane", F.floor(F.col("ts") / (slide_s * 1000)))
-            .groupBy("mid", "pane")
-            .agg(F.collect_set(F.when(coupon, F.struct("uid"))).alias("uids"),
-                 F.collect_set(F.when(coupon, F.struct("itemid"))).alias("items"),
-                 F.max(_is(CLICK)).alias("clicked"),
-                 F.collect_set(F.struct("ts", "evid", "msg_id")).alias("events")))
+def claims_of(rows: DataFrame) -> DataFrame:
+    """Distinct (mid, pane, uid) of coupon actions; a missing uid is a value of its own."""
+    return rows.where(_is(COUPON)).select("mid", "pane", "uid").distinct()
 
 
-PANES_PER_BUCKET = 17_280  # 5-second panes in a UTC day: the sweep's unit of work
+def clicks_of(rows: DataFrame) -> DataFrame:
+    """Distinct (mid, pane) holding an item click."""
+    return rows.where(_is(CLICK)).select("mid", "pane").distinct()
 
 
 def _covered_starts(rows: DataFrame, keys: list[str], per_window: int) -> DataFrame:
@@ -72,44 +63,36 @@ def _covered_starts(rows: DataFrame, keys: list[str], per_window: int) -> DataFr
             .select("mid", "a", "b"))
 
 
-def _deltas(intervals: DataFrame, counter: str) -> DataFrame:
+def _markers(intervals: DataFrame, counter: str) -> DataFrame:
     """+1 at each interval start and -1 after its end, cut at day-bucket edges."""
     pieces = intervals.withColumn(
         "bucket", F.explode(F.sequence(F.floor(F.col("a") / PANES_PER_BUCKET),
                                        F.floor(F.col("b") / PANES_PER_BUCKET))))
     lo = F.greatest("a", F.col("bucket") * PANES_PER_BUCKET)
     hi = F.least("b", (F.col("bucket") + 1) * PANES_PER_BUCKET - 1)
-    zeros = {c: F.lit(0) for c in ("acc", "clk", "chg")}
-    up = pieces.select("mid", "bucket", lo.alias("pos"),
-                       *[(F.lit(1) if c == counter else z).alias(c) for c, z in zeros.items()])
-    down = pieces.select("mid", "bucket", (hi + 1).alias("pos"),
-                         *[(F.lit(-1) if c == counter else z).alias(c) for c, z in zeros.items()])
-    return up.unionByName(down)
-
-
-def candidate_windows(p: DataFrame, window_s: int = 300, slide_s: int = 5,
-                      min_accounts: int = 3, changed: str | None = None) -> DataFrame:
-    """Windows with at least ``min_accounts`` coupon accounts: (mid, start, accounts, clicked).
-
-    A sweep instead of spreading each pane over its 60 windows: each
-    account's coupon panes become merged intervals of covered window
-    starts, clicks likewise; +1/-1 markers summed in start order per device
-    and day give, for every run of starts, how many accounts cover it and
-    whether a click does.  Only runs with enough accounts are expanded into
-    windows.  With ``changed`` (a boolean pane column), only windows whose
-    coupon or click panes include a changed one are returned.
+    counters = ("acc", "clk", "chg")
+
+    def marker(pos: Column, step: int) -> DataFrame:
+        return pieces.select("mid", "bucket", pos.alias("pos"),
+                             *[F.lit(step if c == counter else 0).alias(c) for c in counters])
+
+    return marker(lo, 1).unionByName(marker(hi + 1, -1))
+
+
+def candidate_runs(claims: DataFrame, clicks: DataFrame, window_s: int = 300,
+                   slide_s: int = 5, min_accounts: int = 3,
+                   changed: DataFrame | None = None) -> DataFrame:
+    """Runs of window starts with enough accounts: (mid, first, last, accounts, clicked).
+
+    ``claims`` are distinct (mid, pane, uid) coupon claims, ``clicks``
+    distinct (mid, pane) clicks.  With ``changed`` (mid, pane), only starts
+    whose window holds a changed pane are returned.
     """
     per_window = window_s // slide_s
-    claims = (p.where(F.size("uids") > 0)
-              .select("mid", "pane", F.explode("uids").alias("u"))
-              .select("mid", "pane", F.col("u.uid").alias("uid")))
-    markers = (_deltas(_covered_starts(claims, ["uid"], per_window), "acc")
-               .unionByName(_deltas(_covered_starts(p.where("clicked").select("mid", "pane"),
-                                                    [], per_window), "clk")))
-    if changed:
-        light = p.where(F.col(changed) & ((F.size("uids") > 0) | F.col("clicked")))
-        markers = markers.unionByName(
-            _deltas(_covered_starts(light.select("mid", "pane"), [], per_window), "chg"))
+    markers = (_markers(_covered_starts(claims, ["uid"], per_window), "acc")
+               .unionByName(_markers(_covered_starts(clicks, [], per_window), "clk")))
+    if changed is not None:
+        markers = markers.unionByName(_markers(_covered_starts(changed, [], per_window), "chg"))
     points = (markers.repartition("mid", "bucket")
               .groupBy("mid", "bucket", "pos")
               .agg(F.sum("acc").alias("acc"), F.sum("clk").alias("clk"), F.sum("chg").alias("chg")))
@@ -121,38 +104,62 @@ def candidate_windows(p: DataFrame, window_s: int = 300, slide_s: int = 5,
         F.sum("clk").over(running).alias("clicks"),
         F.sum("chg").over(running).alias("changes"))
     keep = F.col("next_pos").isNotNull() & (F.col("accounts") >= min_accounts)
-    if changed:
+    if changed is not None:
         keep = keep & (F.col("changes") > 0)
     return runs.where(keep).select(
-        "mid", F.explode(F.sequence("pos", F.col("next_pos") - 1)).alias("start"),
+        "mid", F.col("pos").alias("first"), (F.col("next_pos") - 1).alias("last"),
         F.col("accounts").cast("bigint").alias("accounts"),
         (F.col("clicks") > 0).alias("clicked"))
 
 
-def with_payload(windows: DataFrame, p: DataFrame, window_s: int = 300,
-                 slide_s: int = 5) -> DataFrame:
-    """Add window_start/end, uids, item_ids and events to (mid, start, ...) windows.
+def runs_to_windows(runs: DataFrame) -> DataFrame:
+    """One row per window start of each run: (mid, start, accounts, clicked)."""
+    return runs.select("mid", F.explode(F.sequence("first", "last")).alias("start"),
+                       "accounts", "clicked")
+
 
-    Gathers the covering panes of each given window only.
+def _sorted_distinct(arr: Column) -> Column:
+    return F.sort_array(F.array_distinct(arr))
+
+
+def windows_with_content(runs: DataFrame, rows: DataFrame, window_s: int = 300,
+                         slide_s: int = 5) -> DataFrame:
+    """Expand runs (mid, first, last, accounts) into windows with their content.
+
+    ``rows`` are pane-tagged actions (mid, pane, ts, evid, msg_id, uid,
+    itemid).  Each run meets the actions it spans once, through an equi-join
+    on (mid, bucket of 60 panes) filtered to the span; the run's actions are
+    gathered into one array and every start of the run takes its slice in
+    the task.  Replayed messages fold into one event.
     """
     per_window = window_s // slide_s
-    covering = windows.withColumn(
-        "pane", F.explode(F.sequence(F.col("start"), F.col("start") + (per_window - 1))))
-    extra = [c for c in windows.columns if c not in ("mid", "start")]
-    full = (covering.join(p.select("mid", "pane", "uids", "items", "events"), ["mid", "pane"])
-            .groupBy("mid", "start")
-            .agg(*[F.first(c).alias(c) for c in extra],
-                 F.array_distinct(F.flatten(F.collect_list("uids"))).alias("uids"),
-                 F.array_distinct(F.flatten(F.collect_list("items"))).alias("items"),
-                 F.flatten(F.collect_list("events")).alias("events")))
+    # a run is identified by (mid, first): runs of one device never overlap
+    spans = runs.withColumn(
+        "bucket", F.explode(F.sequence(F.floor(F.col("first") / per_window),
+                                       F.floor((F.col("last") + per_window - 1) / per_window))))
+    cells = rows.select("mid", "pane", F.floor(F.col("pane") / per_window).alias("bucket"),
+                        F.struct("pane", "ts", "evid", "msg_id", "uid", "itemid",
+                                 _is(COUPON).alias("coupon")).alias("cell"))
+    gathered = (spans.join(cells, ["mid", "bucket"])
+                .where(F.col("pane").between(F.col("first"), F.col("last") + (per_window - 1)))
+                .groupBy("mid", "first", "last", "accounts")
+                .agg(F.collect_list("cell").alias("cells")))
+    starts = gathered.select("mid", "accounts", "cells",
+                             F.explode(F.sequence("first", "last")).alias("start"))
+    inside = F.filter("cells", lambda c: c["pane"].between(F.col("start"),
+                                                           F.col("start") + (per_window - 1)))
+    coupons = F.filter("w", lambda c: c["coupon"])
     start_ms = F.col("start") * (slide_s * 1000)
-    return full.select(
-        "mid", *extra,
-        F.timestamp_millis(start_ms).alias("window_start"),
-        F.timestamp_millis(start_ms + window_s * 1000).alias("window_end"),
-        _sorted_values(F.col("uids"), "uid").alias("uids"),
-        _sorted_values(F.col("items"), "itemid").alias("item_ids"),
-        _events_in_order(F.array_distinct(F.col("events"))).alias("events"))
+    return (starts.select("mid", "start", "accounts", inside.alias("w"))
+            .select("mid",
+                    F.timestamp_millis(start_ms).alias("window_start"),
+                    F.timestamp_millis(start_ms + window_s * 1000).alias("window_end"),
+                    "accounts",
+                    _sorted_distinct(F.transform(coupons, lambda c: c["uid"])).alias("uids"),
+                    _sorted_distinct(F.transform(coupons, lambda c: c["itemid"])).alias("item_ids"),
+                    F.transform(_sorted_distinct(F.transform(
+                        "w", lambda c: F.struct(c["ts"], c["evid"], c["msg_id"]))),
+                        lambda e: e["evid"]).alias("events")))
 
 
 def alert_windows(actions: DataFrame, window_s: int = 300, slide_s: int = 5,
@@ -163,26 +170,18 @@ def alert_windows(actions: DataFrame, window_s: int = 300, slide_s: int = 5,
     present.  Columns: mid, window_start, window_end, accounts, uids,
     item_ids, events.
     """
-    p = panes(actions.where(F.col("mid").isNotNull()), slide_s)
-    alerting = candidate_windows(p, window_s, slide_s, min_accounts).where(~F.col("clicked"))
-    return with_payload(alerting.select("mid", "start", "accounts"), p, window_s, slide_s) \
-        .select("mid", "window_start", "window_end", "accounts", "uids", "item_ids", "events")
+    rows = with_panes(actions, slide_s)
+    runs = candidate_runs(claims_of(rows), clicks_of(rows), window_s, slide_s, min_accounts)
+    return windows_with_content(runs.where(~F.col("clicked")), rows, window_s, slide_s)
 
 
 def latest_per_minute(windows: DataFrame, window_s: int = 300, slide_s: int = 5) -> DataFrame:
-    """The latest-starting window per device and minute of window end: (mid, start)."""
+    """The latest-starting window per device and minute of window end, as one-start runs."""
     end_ms = (F.col("start") * slide_s + window_s) * 1000
-    return (windows.groupBy("mid", F.floor(end_ms / 60_000).alias("minute"))
-            .agg(F.max("start").alias("start")).select("mid", "start"))
-
-
-def coupon_alerts(actions: DataFrame, window_s: int = 300, slide_s: int = 5,
-                  min_accounts: int = 3) -> DataFrame:
-    """The throttled alerts straight from actions: payload only for the kept windows."""
-    p = panes(actions.where(F.col("mid").isNotNull()), slide_s)
-    alerting = candidate_windows(p, window_s, slide_s, min_accounts).where(~F.col("clicked"))
-    kept = latest_per_minute(alerting, window_s, slide_s)
-    return throttle_alerts(with_payload(kept, p, window_s, slide_s))
+    kept = (windows.groupBy("mid", F.floor(end_ms / 60_000).alias("minute"))
+            .agg(F.max("start").alias("start")))
+    return kept.select("mid", F.col("start").alias("first"), F.col("start").alias("last"),
+                       F.lit(None).cast("bigint").alias("accounts"))
 
 
 def throttle_alerts(windows: DataFrame) -> DataFrame:
@@ -199,18 +198,10 @@ def throttle_alerts(windows: DataFrame) -> DataFrame:
     return best.select("alert_id", "a.mid", "a.uids", "a.item_ids", "a.events", "a.ts")
 
 
-def pane_profiles(events: DataFrame, slide_s: int = 5) -> DataFrame:
-    """Streaming form of :func:`panes`: profiles per device and event-time pane.
-
-    Grouping on an event-time window lets the state store drop a pane once
-    the watermark passes it.  Aggregates are sets or maxima, so a replayed
-    message changes nothing and an updated pane carries its whole content.
-    """
-    coupon = _is(COUPON)
-    grouped = (events.groupBy("mid", F.window("event_time", f"{slide_s} seconds"))
-               .agg(F.collect_set(F.when(coupon, F.struct("uid"))).alias("uids"),
-                    F.collect_set(F.when(coupon, F.struct("itemid"))).alias("items"),
-                    F.max(_is(CLICK)).alias("clicked"),
-                    F.collect_set(F.struct("ts", "evid", "msg_id")).alias("events")))
-    return grouped.select("mid", F.floor(F.unix_millis("window.start") / (slide_s * 1000))
-                          .alias("pane"), "uids", "items", "clicked", "events")
+def coupon_alerts(actions: DataFrame, window_s: int = 300, slide_s: int = 5,
+                  min_accounts: int = 3) -> DataFrame:
+    """The throttled alerts straight from actions: content only for the kept windows."""
+    rows = with_panes(actions, slide_s)
+    runs = candidate_runs(claims_of(rows), clicks_of(rows), window_s, slide_s, min_accounts)
+    kept = latest_per_minute(runs_to_windows(runs.where(~F.col("clicked"))), window_s, slide_s)
+    return throttle_alerts(windows_with_content(kept, rows, window_s, slide_s))
