@@ -156,7 +156,11 @@ def order_lines(order_detail_feed: DataFrame, fields: list[str] | None = None) -
     return keep_first_by(order_detail_feed, ["id"], ["msg_id"])
 
 
-def latest_users(user_feed: DataFrame) -> DataFrame:
-    """The user dimension: each id's latest version by (arrival_ts, msg_id)."""
-    return keep_first_by(user_feed.select("id", "msg_id", "arrival_ts", *USER_FIELDS),
+def latest_users(user_feed: DataFrame, fields: list[str] | None = None) -> DataFrame:
+    """The user dimension: each id's latest version by (arrival_ts, msg_id).
+
+    ``fields`` limits the profile fields read (default: all of them).
+    """
+    wanted = USER_FIELDS if fields is None else [f for f in USER_FIELDS if f in fields]
+    return keep_first_by(user_feed.select("id", "msg_id", "arrival_ts", *wanted),
                          ["id"], ["arrival_ts", "msg_id"], largest=True)
