@@ -98,11 +98,6 @@ def daily_active_table(first_launches: DataFrame) -> DataFrame:
         F.col("log_date").alias("logDate"), F.col("log_hour").alias("logHour"), "ts")
 
 
-def order_messages(order_feed: DataFrame) -> DataFrame:
-    """Order messages, replays removed."""
-    return one_per_message(order_feed)
-
-
 def order_candidates(order_feed: DataFrame, fields: list[str] | None = None) -> DataFrame:
     """One row per order id, taken from its smallest msg_id, valid or not.
 
