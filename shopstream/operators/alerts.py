@@ -127,14 +127,21 @@ def windows_with_content(runs: DataFrame, rows: DataFrame, window_s: int = 300,
     """Expand runs (mid, first, last, accounts) into windows with their content.
 
     ``rows`` are pane-tagged actions (mid, pane, ts, evid, msg_id, uid,
-    itemid).  Each run meets the actions it spans once, through an equi-join
-    on (mid, bucket of 60 panes) filtered to the span; the run's actions are
-    gathered into one array and every start of the run takes its slice in
-    the task.  Replayed messages fold into one event.
+    itemid).  Runs are cut into pieces of at most 60 starts; each piece
+    meets the actions it spans once, through an equi-join on (mid, bucket
+    of 60 panes) filtered to the span; the piece's actions are gathered into
+    one array and every start takes its slice in the task.  Replayed
+    messages fold into one event.
     """
     per_window = window_s // slide_s
-    # a run is identified by (mid, first): runs of one device never overlap
-    spans = runs.withColumn(
+    # cut long runs into pieces of at most one window length, so one gathered
+    # array never holds more than two windows' worth of a device's actions;
+    # a piece is identified by (mid, first): pieces of one device never overlap
+    pieces = (runs.withColumn("piece", F.explode(F.sequence("first", "last", F.lit(per_window))))
+              .select("mid", F.col("piece").alias("first"),
+                      F.least(F.col("last"), F.col("piece") + (per_window - 1)).alias("last"),
+                      "accounts"))
+    spans = pieces.withColumn(
         "bucket", F.explode(F.sequence(F.floor(F.col("first") / per_window),
                                        F.floor((F.col("last") + per_window - 1) / per_window))))
     cells = rows.select("mid", "pane", F.floor(F.col("pane") / per_window).alias("bucket"),
