@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from shopstream.operators.graph import bipartite_components, pagerank
@@ -28,12 +29,13 @@ def _dense_pagerank(edges, damping=0.85):
     return dict(zip(nodes, r))
 
 
-def test_pagerank_matches_dense_power_iteration(spark):
+@pytest.mark.parametrize("dense_nodes", [300, 0], ids=["squaring", "power-iteration"])
+def test_pagerank_matches_dense_power_iteration(spark, dense_nodes):
     # made-up page moves with a dangling page ("z") and a self-loop
     edges = [("a", "b", 3.0), ("b", "c", 1.0), ("c", "a", 2.0), ("a", "c", 1.0), ("d", "a", 1.0),
              ("c", "z", 1.0), ("b", "b", 2.0), ("e", "d", 1.0)]
     df = spark.createDataFrame(edges, "src string, dst string, weight double")
-    got = {r["node"]: r["rank"] for r in pagerank(df).collect()}
+    got = {r["node"]: r["rank"] for r in pagerank(df, dense_nodes=dense_nodes).collect()}
     want = _dense_pagerank(edges)
     assert set(got) == set(want)
     assert abs(sum(got.values()) - 1.0) < 1e-9
