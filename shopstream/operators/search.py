@@ -9,7 +9,7 @@ tokens in the name (shorter names first), then by order_detail_id.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopstream.functions.columns import name_tokens
@@ -57,7 +57,7 @@ def report(hits: DataFrame, page: int, size: int, top_genders: int = 2,
 
     ``hits`` are unordered: counts are reduced to (gender, age) first and
     the facets work on that small table (bounded by distinct genders and
-    ages), while only the page needs positions.  The pieces are one row
+    ages); the page is the top ``page * size`` hits in paging order.  The pieces are one row
     each and are merged with a union and one aggregate, not a join.
     """
     counts = hits.groupBy("user_gender", "user_age").agg(F.count(F.lit(1)).alias("n"))
@@ -73,7 +73,13 @@ def report(hits: DataFrame, page: int, size: int, top_genders: int = 2,
                  F.sum(F.when(F.col("user_age").between(20, 30), F.col("n"))).alias("n_mid"),
                  F.sum(F.when(F.col("user_age") > 30, F.col("n"))).alias("n_old")))
     first, last = (page - 1) * size + 1, page * size
-    page_ids = (positioned(hits).where(F.col("position").between(first, last))
+    # the page is a top-k: the first page * size hits in paging order, taken
+    # per partition before anything is gathered; only those rows are numbered
+    order = [F.asc("name_tokens"), F.asc("order_detail_id")]
+    top = (hits.select("order_detail_id", F.size(name_tokens("sku_name")).alias("name_tokens"))
+           .orderBy(*order).limit(last))
+    page_ids = (top.withColumn("position", F.row_number().over(Window.orderBy(*order)))
+                .where(F.col("position") >= first)
                 .agg(F.sort_array(F.collect_list(F.struct("position", "order_detail_id")))
                      .alias("page")))
     cols = ["total", "n_m", "n_f", "n_young", "n_mid", "n_old"]

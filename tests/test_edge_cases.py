@@ -272,3 +272,17 @@ def test_keyed_store_compaction_keeps_the_table(spark, scratch):
     got = sorted(_rows(store.read(spark)))
     assert got == [("a", 2, d1), ("b", 3, d1), ("c", 1, d2)]
     assert sorted(_rows(store.read(spark, where=F.col("day") == d2))) == [("c", 1, d2)]
+
+
+def test_report_page_matches_search_positions(spark):
+    sales = spark.createDataFrame(
+        [(f"d{i}", "red widget" + " x" * (i % 3), dt.date(2024, 3, 1), "M" if i % 2 else "F", 20 + i)
+         for i in range(5)],
+        "order_detail_id string, sku_name string, dt date, user_gender string, user_age int")
+    day = F.lit(dt.date(2024, 3, 1))
+    ordered = [r["order_detail_id"] for r in
+               search_ops.search(sales, day, "widget").orderBy("position").collect()]
+    for page, size in ((1, 2), (2, 2), (3, 2), (4, 2), (1, 10)):
+        row = search_ops.report(search_ops.hits_of(sales, day, "widget"), page, size).first()
+        assert row["page"] == ordered[(page - 1) * size: page * size]
+        assert row["total"] == 5
