@@ -6,7 +6,7 @@ import hashlib
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job assumes: UTC session clock, adaptive execution with
 # skew-join splitting, and Arrow for the few pandas hand-offs.
@@ -66,3 +66,17 @@ def job_root(spark: SparkSession, job: str, *sources: str) -> str:
 def fresh_dir(parent: str) -> str:
     """A new, never used folder name below ``parent`` for write-once output."""
     return f"{parent}/run-{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once to shared storage and read it back.
+
+    Cuts lineage like a reliable checkpoint, but computes the rows once and
+    keeps them as Parquet, so later reads prune columns and a lost executor
+    rereads files instead of recomputing.  The folder stays: the returned
+    DataFrame reads it whenever it is used.
+    """
+    spark = df.sparkSession
+    path = fresh_dir(f"{checkpoint_root(spark)}/shopstream/{label}")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
