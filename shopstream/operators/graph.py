@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopstream.session import checkpoint_root
+from shopstream.session import checkpoint_root, stored
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
@@ -94,27 +94,48 @@ def _by_squaring(nodes: DataFrame, moves: DataFrame, damping: float, base: float
     return y.select(F.col("i").alias("node"), (F.col("y") / total).alias("rank"))
 
 
-def bipartite_components(links: DataFrame, left: str, right: str,
-                         max_iterations: int = 100) -> DataFrame:
-    """Connected groups of a two-sided graph given as distinct (left, right) links.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """The connected group of every node of an undirected graph.
 
-    Min-label propagation: each left node starts with its own id as label;
-    a right node takes the smallest label among its left neighbours and a
-    left node the smallest among its right neighbours, until no label
-    changes.  Returns (left, ring_id) where ring_id is the smallest left id
-    of the group.
+    ``edges`` has two columns of one type, a node each.  Returns (node,
+    component), component being the group's smallest node.  Each round every
+    node, and the node it currently points to, takes the smallest label
+    across its edges, then each label is replaced by its label's own label,
+    so long chains shrink by about half a round.  Runs until no label
+    changes; each round is stored, so a lost executor rereads it.
     """
-    checkpoint_root(links.sparkSession)
-    links = links.select(left, right).checkpoint()
-    labels = links.select(left).distinct().withColumn("ring_id", F.col(left)).checkpoint()
-    for _ in range(max_iterations):
-        right_labels = (links.join(labels, left).groupBy(right)
-                        .agg(F.min("ring_id").alias("ring_id")))
-        new = (links.join(right_labels, right).groupBy(left)
-               .agg(F.min("ring_id").alias("ring_id"))).checkpoint()
-        changed = (new.alias("n").join(labels.alias("o"), left)
-                   .where(F.col("n.ring_id") != F.col("o.ring_id")).limit(1).count())
-        labels = new
-        if changed == 0:
-            break
-    return labels
+    src, dst = edges.columns
+    edges = stored(edges.select(F.col(src).alias("u"), F.col(dst).alias("v"))
+                   .where(F.col("u") != F.col("v")).distinct(), "graph")
+    labels = stored(edges.select(F.explode(F.array("u", "v")).alias("node"),
+                                 F.least("u", "v").alias("component"))
+                    .groupBy("node").agg(F.min("component").alias("component")), "graph")
+    while True:
+        ends = (edges.join(labels.toDF("u", "lu"), "u").join(labels.toDF("v", "lv"), "v")
+                .where(F.col("lu") != F.col("lv")))
+        hooked = ends.select(F.explode(F.array("u", "v", "lu", "lv")).alias("node"),
+                             F.least("lu", "lv").alias("component"))
+        lower = (labels.union(hooked).groupBy("node")
+                 .agg(F.min("component").alias("component")))
+        lower = stored(lower, "graph")
+        jumped = (lower.toDF("node", "via")
+                  .join(lower.toDF("via", "component"), "via").select("node", "component"))
+        changed = jumped.join(labels.toDF("node", "old"), "node")
+        new = stored(changed.select("node", "component",
+                                    (F.col("component") != F.col("old")).alias("moved")), "graph")
+        labels = new.select("node", "component")
+        if new.where("moved").isEmpty():
+            return labels
+
+
+def bipartite_components(links: DataFrame, left: str, right: str) -> DataFrame:
+    """Connected groups of a two-sided graph given as (left, right) links.
+
+    Returns (left, ring_id) where ring_id is the smallest left id of the group.
+    """
+    # the prefixes keep the two sides apart and sort left ids first
+    edges = links.select(F.concat(F.lit("0"), F.col(left).cast("string")).alias("l"),
+                         F.concat(F.lit("1"), F.col(right).cast("string")).alias("r"))
+    rings = connected_components(edges).where(F.col("node").startswith("0"))
+    return rings.select(F.substring("node", 2, 2 ** 31 - 1).alias(left),
+                        F.substring("component", 2, 2 ** 31 - 1).alias("ring_id"))
