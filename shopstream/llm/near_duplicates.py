@@ -146,7 +146,9 @@ def confirmed(pairs: DataFrame, documents: DataFrame) -> DataFrame:
                 keep.append(100 * both >= MIN_PERCENT * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    # the candidates grow with the corpus, so they are never broadcast
+    wanted = (pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+              .hint("merge"))
     sets = stored(documents.select(F.col("doc_id").cast("bigint"), "text")
                   .join(wanted, "doc_id", "left_semi")
                   .mapInArrow(shingle_sets, "doc_id bigint, shingles binary"), "near-duplicates")
