@@ -36,6 +36,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream.llm.corpus import corpus_table
+from shopstream.session import stored
 
 BLANK = "▁"
 CHUNKS = rf"{BLANK}*\p{{L}}+|{BLANK}*[^{BLANK}\p{{L}}]+|{BLANK}+"
@@ -174,11 +175,19 @@ def encode_words(words: DataFrame, table: PieceTable) -> DataFrame:
 
 
 def frequent_words(documents: DataFrame, most: int) -> DataFrame:
-    """The ``most`` most frequent words of all documents, as the model cuts them."""
+    """At most ``most`` of the most frequent words of all documents, as the model cuts them."""
     words = documents.select(F.explode(F.regexp_extract_all(
         prepared(F.col("text")), F.lit(CHUNKS), F.lit(0))).alias("word"))
-    return (words.where(F.length("word") <= LONG).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-            .orderBy(F.desc("n"), "word").limit(most).select("word"))
+    counted = stored(words.where(F.length("word") <= LONG).groupBy("word")
+                     .agg(F.count(F.lit(1)).alias("n")), "pieces")
+    # how many words occur n times: one row per distinct n, from the most frequent down
+    total, least = 0, 1
+    for n, size in sorted(map(tuple, counted.groupBy("n").count().collect()), reverse=True):
+        total += size
+        if total > most:
+            least = n + 1
+            break
+    return counted.where(F.col("n") >= least).select("word")
 
 
 def encode_documents(documents: DataFrame, model_path: str, broadcast_words: int = 100_000
