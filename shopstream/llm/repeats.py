@@ -162,13 +162,34 @@ def _scan(documents: DataFrame) -> DataFrame:
         read, "anchor bigint, content bigint, doc_id bigint, start bigint, shape int")
 
 
+def _packed(documents: DataFrame) -> DataFrame:
+    """doc_id and text (UTF-8, compressed for the shuffle, null as empty) with its size in bytes."""
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = pa.Codec("zstd", compression_level=3)
+        for batch in batches:
+            texts = [(t or "").encode("utf-8", "surrogatepass") for t in batch["text"].to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], pa.array([codec.compress(t, asbytes=True) for t in texts], pa.binary()),
+                 pa.array(map(len, texts), pa.int64())], names=["doc_id", "packed", "n_bytes"])
+
+    return documents.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
+        pack, "doc_id bigint, packed binary, n_bytes bigint")
+
+
+def _texts(batch: pa.RecordBatch) -> list[bytes]:
+    """The texts of a batch of packed documents."""
+    codec = pa.Codec("zstd")
+    return [codec.decompress(p, n, asbytes=True) if n else b"" for p, n in
+            zip(batch["packed"].to_pylist(), batch["n_bytes"].to_pylist())]
+
+
 def _cut(documents: DataFrame, wanted: DataFrame) -> DataFrame:
     """The text of the ``wanted`` contexts."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for doc, text, parts in zip(*(batch[c].to_pylist() for c in ("doc_id", "text", "parts"))):
-                data = text.encode("utf-8", "surrogatepass")
+            for doc, data, parts in zip(batch["doc_id"].to_pylist(), _texts(batch),
+                                        batch["parts"].to_pylist()):
                 out += [(p["anchor"], doc, p["start"], p["shape"],
                          data[p["start"]:p["start"] + p["shape"] // 128 + LENGTH - 1])
                         for p in parts]
@@ -180,11 +201,26 @@ def _cut(documents: DataFrame, wanted: DataFrame) -> DataFrame:
 
     parts = wanted.groupBy("doc_id").agg(
         F.collect_list(F.struct("anchor", "start", "shape")).alias("parts"))
-    return (documents.select(F.col("doc_id").cast("bigint"), "text").where(F.col("text").isNotNull())
-            .join(parts, "doc_id").select("doc_id", "text", "parts")
+    return (_packed(documents).where("n_bytes > 0").join(parts.hint("merge"), "doc_id")
+            .select("doc_id", "packed", "n_bytes", "parts")
             .mapInArrow(read, "anchor bigint, doc_id bigint, start bigint, shape int, bytes binary"))
 
 
+def merged_spans(spans: list[np.ndarray]) -> np.ndarray:
+    """Join the overlapping spans (row number, start, end) of each row."""
+    if not spans:
+        return np.empty((0, 3), np.int64)
+    row, start, end = np.concatenate(spans).T
+    far = int(end.max()) + 1                  # puts rows one after the other on one line
+    order = np.lexsort((start, row))
+    start, end = start[order] + row[order] * far, end[order] + row[order] * far
+    reach = np.maximum.accumulate(end)
+    first = np.flatnonzero(np.concatenate([[True], start[1:] > reach[:-1]]))
+    last = np.concatenate([first[1:], [len(start)]]) - 1
+    row = start[first] // far
+    return np.stack([row, start[first] - row * far, reach[last] - row * far], axis=1)
+
+
 def _later_occurrences(rows: list[tuple]) -> Iterator[np.ndarray]:
     """Spans (row number, start, end) of repeats among contexts that share anchors.
 
@@ -231,8 +267,7 @@ def repeat_ends(cut: DataFrame) -> DataFrame:
     """Repeated spans (doc_id, start, end) among different contexts of equal anchors."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def spans(rows: list[tuple]) -> pa.RecordBatch:
-            found = [x for x in _later_occurrences(rows)]
-            found = np.unique(np.concatenate(found), axis=0) if found else np.empty((0, 3), np.int64)
+            found = merged_spans(list(_later_occurrences(rows)))
             return pa.RecordBatch.from_pydict({
                 "doc_id": pa.array([rows[i][1] for i in found[:, 0]], pa.int64()),
                 "start": pa.array(found[:, 1]), "end": pa.array(found[:, 2])})
@@ -282,8 +317,7 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, removed, kept = [], [], []
-            for text, parts in zip(batch["text"].to_pylist(), batch["spans"].to_pylist()):
-                data = (text or "").encode("utf-8", "surrogatepass")
+            for data, parts in zip(_texts(batch), batch["spans"].to_pylist()):
                 runs: list[list[int]] = []
                 for p in parts or []:
                     if runs and p["start"] <= runs[-1][1]:
@@ -301,9 +335,8 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
                 names=["doc_id", "n_bytes", "n_removed", "removed", "kept"])
 
     spans = spans.withColumnRenamed("doc_id", "of")
-    both = documents.select(F.col("doc_id").cast("bigint"), "text").join(
-        spans, F.col("doc_id").eqNullSafe(F.col("of")), "left")
-    return both.select("doc_id", "text", "spans").mapInArrow(
+    both = _packed(documents).join(spans.hint("merge"), F.col("doc_id").eqNullSafe(F.col("of")), "left")
+    return both.select("doc_id", "packed", "n_bytes", "spans").mapInArrow(
         read, "doc_id bigint, n_bytes bigint, n_removed bigint, "
               "removed array<struct<start:bigint,end:bigint>>, kept binary")
 
