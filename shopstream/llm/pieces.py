@@ -109,17 +109,24 @@ class PieceTable:
                     for i in ([ids[p]] if p in ids else self.fallback(p))]
         ways = [((NO_MORE,), 0, ())]
         for end in range(1, len(word) + 1):
-            found = []
+            best = None
             for start in range(max(0, end - self.longest), end):
-                piece = word[start:end]
-                if piece in merges:
-                    score, _, path = ways[start]
-                    found.append((tuple(sorted((*score, *(m + start for m in merges[piece])))), end - start,
-                                  (*path, ids[piece])))
-            if not found:
+                merged = merges.get(word[start:end])
+                if merged is None:
+                    continue
+                score, _, path = ways[start]
+                first = score[0]
+                if merged and merged[0] + start < first:
+                    first = merged[0] + start
+                if best is None or first <= best[0][0]:  # else it has already lost
+                    way = (tuple(sorted((*score, *(m + start for m in merged)))) if merged else score,
+                           end - start, (*path, ids[word[start:end]]))
+                    if best is None or way < best:
+                        best = way
+            if best is None:
                 score, _, path = ways[end - 1]
-                found = [(score, 1, (*path, *self.fallback(word[end - 1])))]
-            ways.append(min(found))
+                best = (score, 1, (*path, *self.fallback(word[end - 1])))
+            ways.append(best)
         return list(ways[-1][2])
 
     def decode(self, ids: list[int]) -> str:
@@ -190,7 +197,7 @@ def frequent_words(documents: DataFrame, most: int) -> DataFrame:
     return counted.where(F.col("n") >= least).select("word")
 
 
-def encode_documents(documents: DataFrame, model_path: str, broadcast_words: int = 100_000
+def encode_documents(documents: DataFrame, model_path: str, broadcast_words: int = 300_000
                      ) -> DataFrame:
     """Piece ids of each document (doc_id, text) and whether they decode to its text."""
     spark = documents.sparkSession
