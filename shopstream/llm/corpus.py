@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Callable
+from types import ModuleType
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shopstream.sources.tables import table_path
@@ -19,3 +24,11 @@ def rename_free(df: DataFrame, wanted: str) -> str:
     while name.lower() in taken:
         name += "_"
     return name
+
+
+def kept_in_worker(name: str, make: Callable[[], Any]) -> Any:
+    """A value that a Python worker makes once and keeps for its later tasks."""
+    kept = vars(sys.modules.setdefault("_shopstream_worker", ModuleType("_shopstream_worker")))
+    if name not in kept:
+        kept[name] = make()
+    return kept[name]

@@ -101,7 +101,7 @@ def mentions(text: str) -> tuple[list[tuple], list[tuple]]:
     taken = sorted((s, e) for _, s, e in base)
     found = [(k, s, e, True) for k, s, e in base]
     for k, kind in enumerate(KINDS):
-        if kind == "email" and "at" not in text:
+        if kind == "email" and not any(at in text for at in ("(at", "[at", "{at")):
             continue
         for m in _LOOSE[kind].finditer(text):
             if all(e <= m.start() or s >= m.end() for s, e in taken):

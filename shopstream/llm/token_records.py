@@ -2,17 +2,17 @@
 
 A record file holds one record per document, in TFRecord framing: the
 payload's length as an unsigned 64-bit integer, a masked CRC-32C of those
-eight bytes, the payload (the token ids as unsigned 32-bit integers, an end
-id last), and a masked CRC-32C of the payload; all little-endian.  Beside each
+eight bytes, the payload (the token ids as unsigned integers of 16 bits, or of 32
+if the vocabulary needs them, an end id last), and a masked CRC-32C of the
+payload; all little-endian.  Beside each
 file lies an index with one fixed-size entry per record (doc_id, offset and
 number of ids), so a training job can read records in any order.
 
 Documents are dealt to files by ranges of doc_id and sorted within a file, so
 the files, read in order, hold the corpus in ascending doc_id order.  A task
 writes its file under a name of its own attempt and reports it; files of
-failed attempts are never listed.  Encoding splits a text where the
-tokenizer's own rule splits it and keeps the ids of pieces it has met, as
-pieces are encoded independently of each other.
+failed attempts are never listed.  The tokenizer never joins a blank with what
+is before it, so words are encoded one by one and a worker remembers their ids.
 
 Odd input: a null or empty text gives a record with the end id alone; a null
 doc_id sorts first; repeated rows give a record each; an empty table gives no
@@ -32,62 +32,60 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstream.llm.corpus import corpus_table
+from shopstream.llm.corpus import corpus_table, kept_in_worker
 from shopstream.session import checkpoint_root, fresh_dir, stored
 
 INDEX_ENTRY = np.dtype([("doc_id", "<i8"), ("null_id", "<i8"), ("offset", "<i8"), ("n_ids", "<i8")])
 
-# Split rule of the byte-level tokenizer.
-PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-
 _CASTAGNOLI = 0x82F63B78  # reflected CRC-32C polynomial
+_LANE = 2048              # 16-bit units checked side by side
 
 
-def _crc_tables() -> np.ndarray:
-    """CRC of each byte value followed by 0 to 7 zero bytes."""
-    table = np.arange(256, dtype=np.uint32)
-    for _ in range(8):
-        table = np.where(table & 1, (table >> 1) ^ np.uint32(_CASTAGNOLI), table >> 1)
-    tables = [table]
-    for _ in range(7):
-        tables.append((tables[-1] >> 8) ^ table[tables[-1] & 0xFF])
-    return np.stack(tables)
+def _advance(crc: np.ndarray, bits: int) -> np.ndarray:
+    """The checksum state after ``bits`` more zero bits."""
+    for _ in range(bits):
+        crc = np.where(crc & 1, (crc >> 1) ^ np.uint32(_CASTAGNOLI), crc >> 1)
+    return crc
 
 
 class Crc32c:
-    """CRC-32C of many payloads at once.
+    """CRC-32C of many payloads of whole 16-bit units at once.
 
-    Payloads are advanced side by side, eight bytes a step, so a batch costs
-    as many numpy steps as its longest payload has words.
+    Payloads are cut into lanes of equal length (a shorter one first), all
+    lanes advance side by side, and their checksums are joined in order.
     """
 
     def __init__(self):
-        self.t = _crc_tables()
+        self.unit = _advance(np.arange(1 << 16, dtype=np.uint32), 16)
+        # what a lane's worth of zeros makes of each half of a state
+        bits = _advance(np.uint32(1) << np.arange(32, dtype=np.uint32), 16 * _LANE)
+        value = np.arange(1 << 16)
+        self.low, self.high = (np.bitwise_xor.reduce(
+            [np.where(value >> i & 1, bits[i + half], 0) for i in range(16)]).astype(np.uint32)
+            for half in (0, 16))
 
     def of(self, payloads: list[bytes]) -> np.ndarray:
-        sizes = np.array([len(p) for p in payloads], dtype=np.int64)
+        units = np.array([len(p) // 2 for p in payloads], np.int64)
+        lanes = np.maximum(-(-units // _LANE), 1)
+        data = np.frombuffer(b"".join(payloads) + bytes(2), np.uint16)
+        first = np.cumsum(lanes) - lanes                  # a payload's first lane
+        sizes = np.full(lanes.sum(), _LANE)
+        sizes[first] = units - (lanes - 1) * _LANE
+        starts = np.cumsum(sizes) - sizes
+        crc = np.zeros(len(sizes), np.uint32)
+        crc[first] = 0xFFFFFFFF
         order = np.argsort(-sizes, kind="stable")
-        data = np.frombuffer(b"".join(payloads) + bytes(8), dtype=np.uint8)
-        starts = np.concatenate([[0], np.cumsum(sizes)])[:-1][order]
-        sizes, crc, t = sizes[order], np.full(len(payloads), 0xFFFFFFFF, np.uint32), self.t
-        words = sizes // 8
-        for k in range(int(words.max(initial=0))):
-            n = int(np.searchsorted(-words, -k, side="left"))
-            at = starts[:n] + 8 * k
-            chunk = data[at[:, None] + np.arange(8)]
-            mixed = chunk[:, :4] ^ (crc[:n, None] >> np.arange(0, 32, 8, dtype=np.uint32)
-                                    ).astype(np.uint8)
-            crc[:n] = (t[7][mixed[:, 0]] ^ t[6][mixed[:, 1]] ^ t[5][mixed[:, 2]]
-                       ^ t[4][mixed[:, 3]] ^ t[3][chunk[:, 4]] ^ t[2][chunk[:, 5]]
-                       ^ t[1][chunk[:, 6]] ^ t[0][chunk[:, 7]])
-        for k in range(8):
-            left = np.flatnonzero(sizes % 8 > k)
-            if len(left):
-                byte = data[starts[left] + 8 * words[left] + k]
-                crc[left] = t[0][(crc[left] ^ byte) & 0xFF] ^ (crc[left] >> 8)
-        out = np.empty_like(crc)
-        out[order] = ~crc
-        return out
+        starts, crc, falling = starts[order], crc[order], -sizes[order]
+        for k in range(int(sizes.max(initial=0))):
+            n = int(np.searchsorted(falling, -k, side="left"))
+            crc[:n] = (crc[:n] >> 16) ^ self.unit[(crc[:n] ^ data[starts[:n] + k]) & 0xFFFF]
+        done = np.empty_like(crc)
+        done[order] = crc
+        out = done[first]
+        for k in range(1, int(lanes.max(initial=0))):
+            more = np.flatnonzero(lanes > k)
+            out[more] = self.low[out[more] & 0xFFFF] ^ self.high[out[more] >> 16] ^ done[first[more] + k]
+        return ~out
 
 
 def masked(crc: np.ndarray) -> np.ndarray:
@@ -95,38 +93,39 @@ def masked(crc: np.ndarray) -> np.ndarray:
     return (((crc >> 15) | (crc << 17)) + np.uint32(0xA282EAD8)).astype(np.uint32)
 
 
-class PieceEncoder:
-    """Encodes texts with a byte-level tokenizer file, remembering pieces."""
+class WordEncoder:
+    """Encodes texts with a byte-level tokenizer file, remembering words."""
 
-    def __init__(self, tokenizer_path: str, remembered: int = 400_000):
-        import regex
+    def __init__(self, tokenizer_path: str, remembered: int = 1_000_000):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
         self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.split, self.seen, self.remembered = regex.compile(PIECES).findall, {}, remembered
+        self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.seen: dict[str, bytes] = {}
+        self.remembered = remembered
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in
+        return [np.array(e.ids, self.kind).tobytes() for e in
                 self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Token ids of each text as little-endian 32-bit integers."""
-        out = []
-        for text in texts:
-            if any(a in text for a in self.added):  # such a token is cut out before splitting
-                out += self._encode([text])
-                continue
-            pieces = self.split(text)
-            new = list(set(pieces).difference(self.seen))
-            if new:
-                if len(self.seen) + len(new) > self.remembered:
-                    self.seen = {}
-                    new = list(set(pieces))
-                self.seen.update(zip(new, self._encode(new)))
-            out.append(b"".join(map(self.seen.__getitem__, pieces)))
-        return out
+    def encode(self, text: str) -> bytes:
+        """Token ids of a text as little-endian integers."""
+        if any(a in text for a in self.added):  # such a token is cut out before anything else
+            return self._encode([text])[0]
+        first, *words = text.split(" ")
+        ids = list(map(self.seen.get, words))
+        if None in ids:
+            new = list({w for w, i in zip(words, ids) if i is None})
+            if any(not w or w[0].isspace() or w[-1].isspace() for w in new):
+                return self._encode([text])[0]  # blanks in a row are split by what follows them
+            if len(self.seen) + len(new) > self.remembered:
+                self.seen.clear()
+            found = dict(zip(new, self._encode([" " + w for w in new])))
+            ids = [found[w] if i is None else i for w, i in zip(words, ids)]
+            self.seen.update(found)
+        return b"".join(self._encode([first]) + ids)
 
 
 def write_token_records(documents: DataFrame, tokenizer_path: str, folder: str,
@@ -134,7 +133,7 @@ def write_token_records(documents: DataFrame, tokenizer_path: str, folder: str,
     """Write ``documents`` (doc_id, text) as record files; returns the list of files.
 
     Columns: part (order of the file), path (its index is ``path`` + ".index"),
-    n_records and n_ids.  ``folder`` must be on storage all executors share.
+    n_records, n_ids and id_bytes (size of an id).  ``folder`` must be on storage all executors share.
     """
     spark = documents.sparkSession
     files = files or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -150,28 +149,29 @@ def write_token_records(documents: DataFrame, tokenizer_path: str, folder: str,
         store, root = fs.FileSystem.from_uri(folder)
         store.create_dir(root, recursive=True)
         part, name = TaskContext.get().partitionId(), f"ids-{uuid.uuid4().hex}.tfrecord"
-        encoder, crc, index, offset, total = PieceEncoder(tokenizer_path), Crc32c(), [], 0, 0
-        end = np.array([end_id], dtype="<u4").tobytes()
+        encoder = kept_in_worker(f"words {tokenizer_path}", lambda: WordEncoder(tokenizer_path))
+        crc, index, offset, total = kept_in_worker("crc32c", Crc32c), [], 0, 0
+        end, size = np.array([end_id], encoder.kind).tobytes(), encoder.kind.itemsize
         with store.open_output_stream(f"{root}/{name}", compression=None) as out:
             while batch is not None:
-                payloads = [ids + end for ids in
-                            encoder.encode([t or "" for t in batch["text"].to_pylist()])]
+                payloads = [encoder.encode(t or "") + end for t in batch["text"].to_pylist()]
                 heads = [len(p).to_bytes(8, "little") for p in payloads]
                 head_crc, body_crc = masked(crc.of(heads)), masked(crc.of(payloads))
                 for doc, p, h, a, b in zip(batch["doc_id"].to_pylist(), payloads, heads,
                                            head_crc, body_crc):
                     out.write(b"".join((h, a.tobytes(), p, b.tobytes())))
-                    index.append((doc or 0, doc is None, offset, len(p) // 4))
+                    index.append((doc or 0, doc is None, offset, len(p) // size))
                     offset += len(p) + 16
-                    total += len(p) // 4
+                    total += len(p) // size
                 batch = next(batches, None)
         with store.open_output_stream(f"{root}/{name}.index", compression=None) as out:
             out.write(np.array(index, dtype=INDEX_ENTRY).tobytes())
         yield pa.RecordBatch.from_pydict({"part": [part], "path": [f"{folder}/{name}"],
-                                          "n_records": [len(index)], "n_ids": [total]})
+                                          "n_records": [len(index)], "n_ids": [total],
+                                          "id_bytes": [size]})
 
-    return stored(docs.mapInArrow(write, "part bigint, path string, n_records bigint, n_ids bigint"),
-                  "token-files")
+    return stored(docs.mapInArrow(write, "part bigint, path string, n_records bigint, n_ids bigint, "
+                                         "id_bytes bigint"), "token-files")
 
 
 def read_token_records(files: DataFrame, ids: bool = True) -> DataFrame:
@@ -181,21 +181,22 @@ def read_token_records(files: DataFrame, ids: bool = True) -> DataFrame:
     of each record are compared; a damaged file raises an error.
     """
     # one row per file, so the running sum is small however large the corpus
-    rows = sorted((r["part"], r["path"], r["n_ids"]) for r in files.collect())
+    rows = sorted((r["part"], r["path"], r["n_ids"], r["id_bytes"]) for r in files.collect())
     before, placed = 0, []
-    for _, path, n in rows:
-        placed.append((path, before))
+    for _, path, n, size in rows:
+        placed.append((path, before, size))
         before += n
     spark = files.sparkSession
-    listed = spark.createDataFrame(placed, "path string, before bigint")
+    listed = spark.createDataFrame(placed, "path string, before bigint, id_bytes bigint")
     listed = listed.repartition(max(1, len(placed)), "path")
     schema = "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint"
     names = ["doc_id", "start", "n_tokens", "ids_crc32"] + ["ids"] * ids
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        crc = Crc32c()
+        crc = kept_in_worker("crc32c", Crc32c)
         for batch in batches:
-            for path, start in zip(batch["path"].to_pylist(), batch["before"].to_pylist()):
+            for path, start, size in zip(*(batch[c].to_pylist() for c in
+                                           ("path", "before", "id_bytes"))):
                 store, name = fs.FileSystem.from_uri(path)
                 with store.open_input_stream(f"{name}.index", compression=None) as f:
                     index = np.frombuffer(f.read(), dtype=INDEX_ENTRY)
@@ -204,7 +205,7 @@ def read_token_records(files: DataFrame, ids: bool = True) -> DataFrame:
                         part = index[at:at + 1000]
                         heads, payloads, sums = [], [], []
                         for n in part["n_ids"]:
-                            record = f.read(int(n) * 4 + 16)
+                            record = f.read(int(n) * size + 16)
                             heads.append(record[:8])
                             payloads.append(record[12:-4])
                             sums.append((record[8:12], record[-4:]))
@@ -215,13 +216,13 @@ def read_token_records(files: DataFrame, ids: bool = True) -> DataFrame:
                         counts = part["n_ids"]
                         starts = start + np.concatenate([[0], np.cumsum(counts)])
                         start = int(starts[-1])
+                        found = [np.frombuffer(p, f"<u{size}").astype("<u4") for p in payloads]
                         columns = [pa.array(part["doc_id"], mask=part["null_id"] == 1),
                                    pa.array(starts[:-1]), pa.array(counts),
-                                   pa.array([zlib.crc32(p) for p in payloads], pa.int64())]
+                                   pa.array([zlib.crc32(i) for i in found], pa.int64())]
                         if ids:
                             columns.append(pa.array(
-                                [np.frombuffer(p, "<u4").astype(np.int64) for p in payloads],
-                                pa.list_(pa.int64())))
+                                [i.astype(np.int64) for i in found], pa.list_(pa.int64())))
                         yield pa.RecordBatch.from_arrays(columns, names=names)
 
     return listed.mapInArrow(read, schema + ", ids array<bigint>" * ids)
