@@ -109,15 +109,17 @@ def order_candidates(order_feed: DataFrame, fields: list[str] | None = None) ->
     return keep_first_by(order_feed, ["id"], ["msg_id"])
 
 
-def shape_orders(candidates: DataFrame) -> DataFrame:
+def shape_orders(candidates: DataFrame, masked: bool = False) -> DataFrame:
     """Accepted orders in the order table's layout.
 
     create_time must be a real date and time written yyyy-MM-dd HH:mm:ss;
     date and hour are cut from the text without any zone conversion.  The
-    amount becomes a decimal (null when unusable) and the phone is masked.
+    amount becomes a decimal (null when unusable) and the phone is masked,
+    unless the rows come from a table that holds ``masked`` phones already.
     """
     ok = candidates.where(is_exact_datetime("create_time"))
-    shaped = {"consignee_tel": mask_phone("consignee_tel").alias("consignee_tel"),
+    phone = F.col("consignee_tel") if masked else mask_phone("consignee_tel")
+    shaped = {"consignee_tel": phone.alias("consignee_tel"),
               "total_amount": amount_text_to_decimal("total_amount").alias("total_amount")}
     out = [shaped.get(c, F.col(c)) for c in ORDER_FIELDS if c in candidates.columns]
     return ok.select(*out,

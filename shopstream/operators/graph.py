@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from shopstream.session import checkpoint_root, stored
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
-             max_iterations: int = 300, block: int = 15, dense_nodes: int = 300) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9,
+             block: int = 20) -> DataFrame:
     """PageRank of a weighted directed graph given as (src, dst, weight) rows.
 
     rank(v) = (1 - d)/N + d * (sum over u->v of rank(u) * w(u,v)/out(u)
@@ -27,9 +27,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
     iteration needs no global sum per step, so each step is one join and
     one aggregation over the previous vector.  Iterates in blocks of
     ``block`` steps, checkpointing after each, until the L1 change of a
-    block is below ``tolerance``.  Graphs of at most ``dense_nodes`` nodes
-    (counted first) are solved by repeated squaring instead, which needs
-    about log2 of the step count in rounds.  Returns (node, rank).
+    block is below ``tolerance``; each step shrinks the error by the damping
+    factor, so this always ends.  Returns (node, rank).
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
@@ -47,10 +46,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
              .select("src", "dst", (F.col("weight") / F.col("out_w")).alias("p"))
              .repartition(parts, "src").checkpoint())
     base = (1.0 - damping) / n
-    if n <= dense_nodes:
-        return _by_squaring(nodes, moves, damping, base, tolerance)
     x = nodes.withColumn("x", F.lit(1.0 / n)).checkpoint()
-    for _ in range(0, max_iterations, block):
+    while True:
         previous = x
         for _ in range(block):
             flow = (x.join(moves, x["node"] == moves["src"])
@@ -67,33 +64,6 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
     return x.select("node", (F.col("x") / total).alias("rank"))
 
 
-def _by_squaring(nodes: DataFrame, moves: DataFrame, damping: float, base: float,
-                 tolerance: float) -> DataFrame:
-    """Solve x = b + A x, A = d * P', as the sum of A^j b by repeated squaring.
-
-    With y = sum of A^j b for j < 2^k and M = A^(2^k): y <- y + M y and
-    M <- M M, so k rounds cover 2^k power steps.  The squared matrix fills
-    in up to N^2 entries, which is why only small graphs come here.
-    """
-    import math
-
-    m = moves.select(F.col("dst").alias("i"), F.col("src").alias("j"),
-                     (F.col("p") * damping).alias("v")).checkpoint()
-    y = nodes.select(F.col("node").alias("i"), F.lit(base).alias("y")).checkpoint()
-    rounds = max(1, math.ceil(math.log2(math.log(tolerance) / math.log(damping))))
-    for _ in range(rounds):
-        my = (m.join(y.select(F.col("i").alias("j"), "y"), "j")
-              .groupBy("i").agg(F.sum(F.col("v") * F.col("y")).alias("add")))
-        y = (y.join(my, "i", "left")
-             .select("i", (F.col("y") + F.coalesce("add", F.lit(0.0))).alias("y")).checkpoint())
-        left = m.select("i", F.col("j").alias("mid_j"), F.col("v").alias("v1"))
-        right = m.select(F.col("i").alias("mid_j"), F.col("j").alias("k"), F.col("v").alias("v2"))
-        m = (left.join(right, "mid_j").groupBy("i", F.col("k").alias("j"))
-             .agg(F.sum(F.col("v1") * F.col("v2")).alias("v"))).checkpoint()
-    total = y.select(F.sum("y")).scalar()
-    return y.select(F.col("i").alias("node"), (F.col("y") / total).alias("rank"))
-
-
 def connected_components(edges: DataFrame) -> DataFrame:
     """The connected group of every node of an undirected graph.
 

@@ -187,13 +187,13 @@ FROM a WHERE pgid IS NOT NULL AND npgid IS NOT NULL GROUP BY pgid, npgid
 
 
 def page_rank(spark: SparkSession, data_dir: str, damping: float = 0.85,
-              tolerance: float = 1e-12, max_iterations: int = 200) -> DataFrame:
+              tolerance: float = 1e-9) -> DataFrame:
     """Stationary visit share of a random walk over page-to-next-page moves."""
     from shopstream.operators.graph import pagerank
 
     edges = (_moves(spark, data_dir).groupBy(F.col("pgid").alias("src"), F.col("npgid").alias("dst"))
              .agg(F.count(F.lit(1)).cast("double").alias("weight")))
-    return pagerank(edges, damping, tolerance, max_iterations) \
+    return pagerank(edges, damping, tolerance) \
         .select(F.col("node").alias("page_id"), "rank")
 
 

@@ -9,21 +9,29 @@ status does not matter: cancelled orders count, as in the dashboard.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shopstream.functions.columns import amount_text_to_decimal, whole_number
+from shopstream.functions.columns import amount_text_to_decimal, ts_utc_date, whole_number
 from shopstream.operators.entities import accepted_orders, order_lines
 from shopstream.sources import read_table
 
 
-def orders(spark: SparkSession, data_dir: str, fields: list[str] | None = None) -> DataFrame:
+def orders(spark: SparkSession, data_dir: str, fields: list[str] | None = None,
+           days: tuple[Column, Column] | None = None) -> DataFrame:
     """Accepted orders, one per id, in the order table's layout.
 
     ``fields`` limits the order fields read (id, creation time and amount
-    always come), so a job reads only the columns it uses.
+    always come), so a job reads only the columns it uses.  ``days`` limits the
+    orders to a first and last creation date.  A retry repeats its payload, so
+    the dates are tested on the feed's text, before orders are deduplicated.
     """
-    return accepted_orders(read_table(spark, data_dir, "order_feed"), fields)
+    feed = read_table(spark, data_dir, "order_feed")
+    if days is not None:
+        first, last = (d.cast("string") for d in days)
+        feed = feed.where((F.col("create_time") >= first)
+                          & (F.substring("create_time", 1, 10) <= last))
+    return accepted_orders(feed, fields)
 
 
 ORDERS_SQL = """
@@ -222,23 +230,26 @@ def approx_order_amount_quantiles(spark: SparkSession, data_dir: str,
                       F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99"))
 
 
-def order_amount_forecast(spark: SparkSession, data_dir: str, history_days: int = 7) -> DataFrame:
-    """Next-day hourly order amounts: the mean of the last ``history_days`` at each hour.
+def order_amount_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next-day hourly order amounts: each hour's mean over all days of the history.
 
-    The forecast day follows the last creation date in the history; a day
-    without orders in an hour counts as 0 for that hour.  The 24 hour rows
-    come from one small scaffold so hours without any history still show.
+    The history runs from the first to the last creation date; a day without
+    orders in an hour counts as 0 for that hour.  The 24 hour rows come from one
+    small scaffold so hours without any history still show.
     """
     o = orders(spark, data_dir, [])
-    last = o.select(F.max("create_date")).scalar()
-    recent = o.where(F.col("create_date") > F.date_sub(last, history_days))
-    per_hour = recent.groupBy("create_hour").agg(_sum0().alias("amount"))
+    per_hour = o.groupBy("create_hour").agg(_sum0().alias("amount"), F.min("create_date").alias("first"),
+                                            F.max("create_date").alias("last"))
     hours = spark.range(24).select(F.lpad(F.col("id").cast("string"), 2, "0").alias("create_hour"),
-                                   F.lit(0.0).alias("amount"))
-    total = per_hour.unionByName(hours).groupBy("create_hour").agg(F.sum("amount").alias("amount"))
-    return total.select(F.date_add(last, 1).alias("forecast_date"), "create_hour",
-                        (F.col("amount") / history_days).alias("forecast_amount"),
-                        F.lit(history_days).alias("history_days"))
+                                   F.lit(0.0).alias("amount"), F.lit(None).cast("date").alias("first"),
+                                   F.lit(None).cast("date").alias("last"))
+    total = per_hour.unionByName(hours).groupBy("create_hour").agg(
+        F.sum("amount").alias("amount"), F.min("first").alias("first"), F.max("last").alias("last"))
+    span = Window.partitionBy()                       # 24 rows
+    days = F.date_diff(F.max("last").over(span), F.min("first").over(span)) + 1
+    return total.select(F.date_add(F.max("last").over(span), 1).alias("forecast_date"), "create_hour",
+                        (F.col("amount") / days).alias("forecast_amount"),
+                        days.alias("history_days"))
 
 
 def order_basket_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -279,3 +290,86 @@ SELECT o.id AS order_id, o.create_date, coalesce(s.lines, 0) AS lines,
        CAST(o.amount AS DOUBLE) - coalesce(CAST(s.line_amount AS DOUBLE), 0) AS gap
 FROM o LEFT JOIN s ON s.order_id = o.id
 """
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of products that share orders, with their lift over chance.
+
+    An order's basket is its set of distinct products, so repeated lines do
+    not count twice.  Pairs are formed within a basket only.
+    """
+    lines = order_lines(read_table(spark, data_dir, "order_detail_feed"), ["sku_id"])
+    baskets = (lines.where(F.col("sku_id").isNotNull())
+               .join(orders(spark, data_dir, []).select(F.col("id").alias("order_id")), "order_id")
+               .select("order_id", "sku_id").distinct())
+    n = baskets.select(F.count_distinct("order_id")).scalar()
+    single = baskets.groupBy("sku_id").agg(F.count(F.lit(1)).alias("orders"))
+    pairs = (baskets.toDF("order_id", "sku_a").join(baskets.toDF("order_id", "sku_b"), "order_id")
+             .where(F.col("sku_a") < F.col("sku_b"))
+             .groupBy("sku_a", "sku_b").agg(F.count(F.lit(1)).alias("orders")))
+    return (pairs.join(single.toDF("sku_a", "orders_a"), "sku_a")
+            .join(single.toDF("sku_b", "orders_b"), "sku_b")
+            .select("sku_a", "sku_b", "orders", "orders_a", "orders_b",
+                    (F.col("orders") * n / (F.col("orders_a") * F.col("orders_b"))).alias("lift")))
+
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = ORDERS_SQL + """
+, l AS (SELECT * FROM (SELECT DISTINCT * FROM order_detail_feed)
+        QUALIFY row_number() OVER (PARTITION BY id ORDER BY msg_id) = 1),
+b AS (SELECT DISTINCT l.order_id, l.sku_id FROM l JOIN o ON o.id = l.order_id
+      WHERE l.sku_id IS NOT NULL),
+s AS (SELECT sku_id, count(*) AS n FROM b GROUP BY sku_id),
+p AS (SELECT x.sku_id AS sku_a, y.sku_id AS sku_b, count(*) AS orders
+      FROM b x JOIN b y ON x.order_id = y.order_id AND x.sku_id < y.sku_id GROUP BY ALL)
+SELECT p.sku_a, p.sku_b, p.orders, a.n AS orders_a, c.n AS orders_b,
+       p.orders * (SELECT count(DISTINCT order_id) FROM b) / (a.n * c.n) AS lift
+FROM p JOIN s a ON a.sku_id = p.sku_a JOIN s c ON c.sku_id = p.sku_b
+"""
+
+
+def account_conversion_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day: accounts that visit, click an item, add to the cart and order.
+
+    Each feed is reduced to one row per day and account before anything is
+    joined, so retries, replays and very active accounts do not matter.
+    """
+    def seen(feed: str, *flags: Column) -> DataFrame:
+        rows = read_table(spark, data_dir, feed).where(F.col("uid").isNotNull())
+        return rows.select(ts_utc_date("ts").alias("log_date"), F.col("uid").alias("account"),
+                           F.lit(True).alias("visits"), *flags, F.lit(False).alias("buys"))
+
+    def did(evid: str) -> Column:
+        return F.coalesce(F.col("evid") == evid, F.lit(False))
+
+    no = F.lit(False)
+    buyers = orders(spark, data_dir, ["user_id"]).where(F.col("user_id").isNotNull()).select(
+        F.col("create_date").alias("log_date"), F.col("user_id").alias("account"),
+        no.alias("visits"), no.alias("clicks"), no.alias("adds"), F.lit(True).alias("buys"))
+    accounts = (seen("launch_feed", no.alias("clicks"), no.alias("adds"))
+                .unionByName(seen("action_feed", did("clickItem").alias("clicks"),
+                                  did("addCart").alias("adds")))
+                .unionByName(buyers).groupBy("log_date", "account")
+                .agg(*[F.max(c).alias(c) for c in ("visits", "clicks", "adds", "buys")]))
+    per = accounts.groupBy("log_date").agg(
+        F.count_if("visits").alias("visitors"), F.count_if("clicks").alias("clickers"),
+        F.count_if("adds").alias("cart_adders"), F.count_if("buys").alias("buyers"),
+        F.count_if(F.col("visits") & F.col("buys")).alias("converted"))
+    return per.withColumn("conversion", F.try_divide("converted", "visitors"))
+
+
+ACCOUNT_CONVERSION_DAILY_SQL = ORDERS_SQL + """
+, v AS (SELECT CAST(epoch_ms(ts) AS DATE) AS log_date, uid AS account, true AS visits,
+               false AS clicks, false AS adds, false AS buys FROM launch_feed WHERE uid IS NOT NULL
+        UNION ALL
+        SELECT CAST(epoch_ms(ts) AS DATE), uid, true, coalesce(evid = 'clickItem', false),
+               coalesce(evid = 'addCart', false), false FROM action_feed WHERE uid IS NOT NULL
+        UNION ALL
+        SELECT create_date, user_id, false, false, false, true FROM o WHERE user_id IS NOT NULL),
+a AS (SELECT log_date, account, bool_or(visits) AS visits, bool_or(clicks) AS clicks,
+             bool_or(adds) AS adds, bool_or(buys) AS buys FROM v GROUP BY ALL)
+SELECT log_date, count(*) FILTER (WHERE visits) AS visitors,
+       count(*) FILTER (WHERE clicks) AS clickers, count(*) FILTER (WHERE adds) AS cart_adders,
+       count(*) FILTER (WHERE buys) AS buyers, count(*) FILTER (WHERE visits AND buys) AS converted,
+       count(*) FILTER (WHERE visits AND buys) / nullif(count(*) FILTER (WHERE visits), 0) AS conversion
+FROM a GROUP BY log_date
+"""

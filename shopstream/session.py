@@ -37,7 +37,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     Jobs keep streaming checkpoints, keyed stores and lineage-cutting
     checkpoints below it, so it must be on storage every executor sees.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root and spark.sparkContext.getCheckpointDir():
+        # Spark adds a folder of its own per session; jobs must find theirs again
+        root = spark.sparkContext.getCheckpointDir().rpartition("/")[0]
     if not root:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(
@@ -52,14 +55,21 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def job_root(spark: SparkSession, job: str, *sources: str) -> str:
-    """Stable folder for one job over one set of inputs.
+# Changes whenever stored tables change their layout, so that jobs start new ones.
+LAYOUT = "2"
+
+
+def job_root(spark: SparkSession, job: str, *sources: str, **parameters: object) -> str:
+    """Stable folder for one job over one set of inputs and parameters.
 
     The same job over the same inputs resumes from the same checkpoint, so
-    a rerun or restart adds nothing; other inputs get their own folder.
+    a rerun or restart adds nothing; other inputs or parameters get their own
+    folder.
     """
+    settings = [LAYOUT, *(f"{k}={v}" for k, v in sorted(parameters.items()))]
     digest = hashlib.sha1("|".join(os.path.abspath(s) if "://" not in s else s
-                                   for s in sources).encode()).hexdigest()[:16]
+                                   for s in sources).encode()
+                          + "|".join(["", *settings]).encode()).hexdigest()[:16]
     return f"{checkpoint_root(spark)}/shopstream/{job}/{digest}"
 
 

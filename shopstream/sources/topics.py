@@ -2,7 +2,7 @@
 
 In production the feeds are Kafka topics of unkeyed JSON messages.  These
 functions read a topic as a stream with the feed's explicit schema (the
-message offset stands in for ``msg_id`` and the broker timestamp for
+message's partition and offset stand in for ``msg_id`` and the broker timestamp for
 ``arrival_ts``) and publish rows as JSON values.  They need the
 spark-sql-kafka connector on the classpath; the jobs themselves only see
 DataFrames with the feed's columns, so the same loads run on topic dumps
@@ -35,7 +35,9 @@ def kafka_feed(spark: SparkSession, servers: str, topic: str, feed: str,
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
     raw = reader.load()
-    parsed = raw.select(F.col("offset").alias("msg_id"), F.col("timestamp").alias("arrival_ts"),
+    # offsets count within a partition only
+    message_id = F.shiftleft(F.col("partition").cast("long"), 48).bitwiseOR(F.col("offset"))
+    parsed = raw.select(message_id.alias("msg_id"), F.col("timestamp").alias("arrival_ts"),
                         F.from_json(F.col("value").cast("string"), payload).alias("v"))
     return parsed.select("msg_id", "arrival_ts",
                          *[F.col(f"v.{f.name}").alias(f.name) for f in payload.fields])
