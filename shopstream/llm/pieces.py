@@ -13,7 +13,9 @@ wins; more merges win over fewer.  That gives the ids the library gives.
 
 Words repeat, so the corpus' most frequent words are encoded that way once and
 broadcast, a table of bounded size.  A task looks its words up there and folds
-the lattice of a rarer word itself, by the same rule.  No text is shuffled.
+the lattice of a rarer word itself.  There it uses that the best way to a place is
+the only one whose neighbouring pieces merging leaves apart, and remembers which
+pairs of pieces those are.  No text is shuffled.
 
 No piece joins a letter with a following blank, digit or sign, so texts are cut
 there first.  Strings beyond ``LONG`` characters without a cut are merged pair
@@ -42,6 +44,7 @@ BLANK = "▁"
 CHUNKS = rf"{BLANK}*\p{{L}}+|{BLANK}*[^{BLANK}\p{{L}}]+|{BLANK}+"
 LONG = 64
 NO_MORE = 2 ** 31 - 1
+MOST_PAIRS = 1_000_000  # remembered pairs of pieces; beyond, a task starts anew
 
 
 def merge_pairs(text: str, ranks: dict[str, int]) -> tuple[list[str], list[tuple[int, int]]]:
@@ -92,42 +95,58 @@ class PieceTable:
         self.ranks = {p: places[s] for p, s in score.items() if len(p) > 1}
         self.longest = max(map(len, self.ids))
         self.merges: dict[str, tuple[int, ...]] = {}
+        self.neighbours: dict[tuple[str, str], bool] = {}
         for piece in self.ids:
             parts, applied = merge_pairs(piece, self.ranks)
             if len(parts) == 1:  # a piece that merges cannot build is never used
                 self.merges[piece] = tuple(sorted(rank * LONG + place for rank, place in applied))
 
+        # every beginning of a piece, and whether it is a piece itself
+        self.begins = {p[:n]: p[:n] in self.merges for p in self.merges for n in range(1, len(p) + 1)}
+
     def fallback(self, character: str) -> list[int]:
         """Ids of the bytes of a character that has no piece."""
         return [self.byte_ids[b] for b in character.encode("utf-8", "surrogatepass")]
 
     def encode(self, word: str) -> list[int]:
         """Ids of one word: the best way through its lattice."""
-        ids, merges = self.ids, self.merges
+        ids = self.ids
         if len(word) > LONG:
             return [i for p in merge_pairs(word, self.ranks)[0]
                     for i in ([ids[p]] if p in ids else self.fallback(p))]
-        ways = [((NO_MORE,), 0, ())]
-        for end in range(1, len(word) + 1):
-            best = None
-            for start in range(max(0, end - self.longest), end):
-                merged = merges.get(word[start:end])
-                if merged is None:
-                    continue
-                score, _, path = ways[start]
-                first = score[0]
-                if merged and merged[0] + start < first:
-                    first = merged[0] + start
-                if best is None or first <= best[0][0]:  # else it has already lost
-                    way = (tuple(sorted((*score, *(m + start for m in merged)))) if merged else score,
-                           end - start, (*path, ids[word[start:end]]))
-                    if best is None or way < best:
-                        best = way
-            if best is None:
-                score, _, path = ways[end - 1]
-                best = (score, 1, (*path, *self.fallback(word[end - 1])))
-            ways.append(best)
-        return list(ways[-1][2])
+        begins, pairs, size = self.begins, self.neighbours, len(word)
+        last: list[str | None] = [""] + [None] * size  # last piece of the way to each place
+        origin = [0] * (size + 1)
+        for start in range(size):
+            left = last[start]
+            if left is None:  # a character without a piece, which joins with nothing
+                left, last[start], origin[start] = "", "", start - 1
+            for end in range(start + 1, size + 1):
+                piece = word[start:end]
+                whole = begins.get(piece)
+                if whole is None:
+                    break
+                if whole and last[end] is None:
+                    apart = not left or pairs.get((left, piece))
+                    if apart is None:
+                        apart = self.stay_apart(left, piece)
+                    if apart:
+                        last[end], origin[end] = piece, start
+        if last[size] is None:
+            last[size], origin[size] = "", size - 1
+        out, end = [], size
+        while end:
+            out.append([ids[last[end]]] if last[end] else self.fallback(word[end - 1]))
+            end = origin[end]
+        return [i for part in reversed(out) for i in part]
+
+    def stay_apart(self, left: str, right: str) -> bool:
+        """Whether merging leaves two neighbouring pieces as they are."""
+        if len(self.neighbours) >= MOST_PAIRS:
+            self.neighbours.clear()
+        apart = merge_pairs(left + right, self.ranks)[0] == [left, right]
+        self.neighbours[left, right] = apart
+        return apart
 
     def decode(self, ids: list[int]) -> str:
         """The text of a sequence of ids, without the blank put before it."""
