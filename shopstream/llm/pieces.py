@@ -30,11 +30,11 @@ from __future__ import annotations
 
 import heapq
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream.llm.corpus import corpus_table
@@ -154,9 +154,20 @@ class PieceTable:
         return text.removeprefix(" ")
 
 
-def prepared(text: Column) -> Column:
-    """A text as the model sees it: a blank put before, blanks marked."""
-    return F.when(F.length(text) > 0, F.concat(F.lit(BLANK), F.replace(text, F.lit(" "), F.lit(BLANK))))
+class Remembered(dict):
+    """Results of a function by its text, short texts remembered up to a bounded number."""
+
+    def __init__(self, make: Callable[[str], bytes], most: int = 300_000):
+        super().__init__()
+        self.make, self.most = make, most
+
+    def __missing__(self, text: str) -> bytes:
+        result = self.make(text)
+        if len(text) <= LONG:
+            if len(self) >= self.most:
+                self.clear()
+            self[text] = result
+        return result
 
 
 def encode_words(words: DataFrame, table: PieceTable) -> DataFrame:
@@ -202,10 +213,13 @@ def encode_words(words: DataFrame, table: PieceTable) -> DataFrame:
 
 def frequent_words(documents: DataFrame, most: int) -> DataFrame:
     """At most ``most`` of the most frequent words of all documents, as the model cuts them."""
-    words = documents.select(F.explode(F.regexp_extract_all(
-        prepared(F.col("text")), F.lit(CHUNKS), F.lit(0))).alias("word"))
+    # parts between blanks are counted first, so only distinct ones are cut into words
+    parts = (documents.select(F.explode(F.split("text", " ")).alias("part"))
+             .groupBy("part").agg(F.count(F.lit(1)).alias("n")))
+    words = parts.select("n", F.explode(F.regexp_extract_all(
+        F.concat(F.lit(BLANK), "part"), F.lit(CHUNKS), F.lit(0))).alias("word"))
     counted = stored(words.where(F.length("word") <= LONG).groupBy("word")
-                     .agg(F.count(F.lit(1)).alias("n")), "pieces")
+                     .agg(F.sum("n").alias("n")), "pieces")
     # how many words occur n times: one row per distinct n, from the most frequent down
     total, least = 0, 1
     for n, size in sorted(map(tuple, counted.groupBy("n").count().collect()), reverse=True):
@@ -228,24 +242,24 @@ def encode_documents(documents: DataFrame, model_path: str, broadcast_words: int
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import regex
 
-        known = shared.value
-        cut, seen = regex.compile(CHUNKS).findall, {}
+        known, cut = shared.value, regex.compile(CHUNKS).findall
+        folded = Remembered(lambda word: np.array(table.encode(word), np.int32).tobytes())
+
+        def spell(marked: str) -> bytes:
+            return b"".join([known.get(word) or folded[word] for word in cut(marked)])
+
+        spelled = Remembered(lambda part: spell(BLANK + part))
         for batch in batches:
             rows, same = [], []
             for text in batch["text"].to_pylist():
                 text = text or ""
-                words = cut(BLANK + text.replace(" ", BLANK)) if text else []
-                out = list(map(known.get, words))
-                if None in out:
-                    if len(seen) > 300_000:
-                        seen = {}
-                    for i, ids in enumerate(out):
-                        if ids is None:
-                            word = words[i]
-                            if word not in seen:
-                                seen[word] = np.array(table.encode(word), np.int32).tobytes()
-                            out[i] = seen[word]
-                rows.append(np.frombuffer(b"".join(out), np.int32))
+                if not text:
+                    ids = b""
+                elif "  " in text or text[0] == " " or BLANK in text:  # pieces may span blanks
+                    ids = spell(BLANK + text.replace(" ", BLANK))
+                else:
+                    ids = b"".join(map(spelled.__getitem__, text.split(" ")))
+                rows.append(np.frombuffer(ids, np.int32))
                 same.append(table.decode(rows[-1].tolist()) == text)
             ends = np.concatenate([[0], np.cumsum([len(r) for r in rows])]).astype(np.int32)
             ids = pa.ListArray.from_arrays(ends, np.concatenate([*rows, np.empty(0, np.int32)]))
