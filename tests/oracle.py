@@ -37,6 +37,8 @@ def _norm(v):
         return v
     if isinstance(v, decimal.Decimal):
         return float(v)
+    if hasattr(v, "asDict"):  # a struct: DuckDB gives a dict
+        v = v.asDict()
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "tolist"):
