@@ -11,10 +11,12 @@ form groups, of which one document stays.
    for very similar sets.
 2. Documents with equal sets collapse to the one with the smallest id.
 3. Documents that share a band key are candidates.  To stay linear in large
-   groups, members are not paired with each other but with the bucket's most
-   central documents, those that share most band keys with others.  Whoever
-   is left outside the central documents' groups meets again in further
-   rounds, until a round finds no new link.
+   groups, all members are first compared with the bucket's most central
+   documents alone, those that share most band keys with others.  Further
+   rounds compare more and more members with those of other groups.  Only a
+   document that was compared leaves its bucket, and a bucket is settled when
+   the rest of it is one group, so no two candidates in different groups stay
+   untested.
 4. Sketches drop most false candidates; the rest are confirmed on the full
    shingle sets.
 
@@ -46,6 +48,9 @@ MIN_PERCENT = 75
 # standard deviation of about 12.
 MAX_SKETCH_BITS = 132
 
+GROWTH = 8      # times as many members of a bucket are compared in each further round
+BLOCK = 2_000   # members of a bucket that one task compares
+
 _RANDOM = np.random.default_rng(20240301)
 _FACTORS = _RANDOM.integers(1, 2 ** 63, ROWS * BANDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _OFFSETS = _RANDOM.integers(0, 2 ** 63, ROWS * BANDS, dtype=np.uint64)
@@ -125,8 +130,7 @@ def sketch_documents(documents: DataFrame) -> DataFrame:
 
 def differing_bits(a: Column, b: Column) -> Column:
     """Number of bits in which two odd sketches differ."""
-    return F.aggregate(F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseXOR(y))),
-                       F.lit(0), lambda n, x: n + x)
+    return sum((F.bit_count(a[i].bitwiseXOR(b[i])) for i in range(SKETCH_BITS // 64)), F.lit(0))
 
 
 def confirmed(pairs: DataFrame, documents: DataFrame) -> DataFrame:
@@ -157,6 +161,30 @@ def confirmed(pairs: DataFrame, documents: DataFrame) -> DataFrame:
     return both.mapInArrow(compare, "a bigint, b bigint")
 
 
+def leads(leaders: int) -> Column:
+    """Whether a row is among the about ``leaders`` of its bucket's ``size`` to be compared next."""
+    return F.pmod(F.xxhash64("doc_id", F.lit(leaders)), F.col("size")) < leaders
+
+
+def across_groups(rows: DataFrame, leaders: int) -> DataFrame:
+    """Pairs (a, b) of a leading row and a row of another group in its bucket with close sketches.
+
+    Large buckets are dealt out in blocks, each of which meets all leading rows.
+    """
+    blocks = F.ceil(F.col("size") / BLOCK)
+    members = rows.select("band", F.pmod(F.xxhash64("doc_id"), blocks).alias("block"), "doc_id",
+                          "component", "sketch", leads(leaders).alias("leading"))
+    heads = rows.where(leads(leaders)).select(
+        "band", F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1)).alias("block"),
+        F.col("doc_id").alias("head"), F.col("component").alias("of"), F.col("sketch").alias("other"))
+    return (members.join(heads, ["band", "block"])
+            .where((F.col("component") != F.col("of"))
+                   & (~F.col("leading") | (F.col("doc_id") < F.col("head")))
+                   & (differing_bits(F.col("sketch"), F.col("other")) <= MAX_SKETCH_BITS))
+            .select(F.least("doc_id", "head").alias("a"), F.greatest("doc_id", "head").alias("b"))
+            .distinct())
+
+
 def duplicate_groups(documents: DataFrame, leaders: int = 3) -> DataFrame:
     """Group of every document: doc_id, n_shingles, component_id (its smallest doc_id), kept."""
     sketched = stored(sketch_documents(documents), "near-duplicates")
@@ -174,43 +202,39 @@ def duplicate_groups(documents: DataFrame, leaders: int = 3) -> DataFrame:
     buckets = stored(buckets.join(central, "doc_id").select("band", "doc_id", "weight"),
                      "near-duplicates")
 
-    links = None
-    groups = buckets.select("doc_id").distinct().withColumn("component", F.col("doc_id"))
-    open_rows = buckets.join(groups, "doc_id")
-    tested = None
+    # first the most central members against all others of their buckets
+    order = Window.partitionBy("band").orderBy(F.desc("weight"), "doc_id")
+    heads = (buckets.withColumn("place", F.row_number().over(order))
+             .where(F.col("place") <= leaders).select("band", F.col("doc_id").alias("head")))
+    pairs = (buckets.join(heads, "band").where(F.col("doc_id") != F.col("head"))
+             .select(F.least("doc_id", "head").alias("a"), F.greatest("doc_id", "head").alias("b"))
+             .distinct())
+    near = (pairs.join(sketches.toDF("a", "sa"), "a").join(sketches.toDF("b", "sb"), "b")
+            .where(differing_bits(F.col("sa"), F.col("sb")) <= MAX_SKETCH_BITS).select("a", "b"))
+    open_rows = (buckets.join(heads.toDF("band", "doc_id"), ["band", "doc_id"], "left_anti")
+                 .select("band", "doc_id"))
+    links, tested = None, None
+    groups = sketches.select("doc_id", F.col("doc_id").alias("component"))
     while True:
-        # the most central members still outside the groups of earlier ones
-        order = Window.partitionBy("band").orderBy(F.desc("weight"), "doc_id")
-        heads = (open_rows.withColumn("place", F.row_number().over(order))
-                 .where(F.col("place") <= leaders)
-                 .select("band", F.col("doc_id").alias("head"), F.col("component").alias("of")))
-        pairs = (open_rows.join(heads, "band").where(F.col("component") != F.col("of"))
-                 .select(F.least("doc_id", "head").alias("a"), F.greatest("doc_id", "head").alias("b"))
-                 .distinct())
-        if tested is not None:
-            pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        near = (pairs.join(sketches.toDF("a", "sa"), "a").join(sketches.toDF("b", "sb"), "b")
-                .where(differing_bits(F.col("sa"), F.col("sb")) <= MAX_SKETCH_BITS)
-                .select("a", "b"))
         near = stored(near, "near-duplicates")
-        found = stored(confirmed(near, documents), "near-duplicates")
-        if found.isEmpty():
-            break
-        links = found if links is None else links.union(found)
         tested = near if tested is None else tested.union(near)
-        groups = connected_components(links).toDF("doc_id", "component")
-        labelled = (buckets.join(groups, "doc_id", "left")
+        found = stored(confirmed(near, documents), "near-duplicates")
+        if not found.isEmpty():
+            links = found if links is None else links.union(found)
+            groups = connected_components(links).toDF("doc_id", "component")
+        labelled = (open_rows.join(groups, "doc_id", "left")
                     .withColumn("component", F.coalesce("component", "doc_id")))
-        # a bucket whose members are all in one group is settled
+        # a bucket is settled when all members not yet compared are in one group
         apart = (labelled.groupBy("band").agg(F.min("component").alias("lo"),
-                                              F.max("component").alias("hi"))
-                 .where("lo < hi").select("band"))
-        done = heads.select("band", F.col("head").alias("doc_id")).join(
-            groups, "doc_id", "left").select(
-            "band", F.coalesce("component", "doc_id").alias("component")).distinct()
-        open_rows = stored(labelled.join(apart, "band", "left_semi")
-                           .join(done, ["band", "component"], "left_anti")
-                           .select("band", "doc_id", "weight", "component"), "near-duplicates")
+                                              F.max("component").alias("hi"),
+                                              F.count(F.lit(1)).alias("size"))
+                 .where("lo < hi").select("band", "size"))
+        open_rows = stored(labelled.join(apart, "band").join(sketches, "doc_id"), "near-duplicates")
+        if open_rows.isEmpty():
+            break
+        leaders *= GROWTH
+        near = across_groups(open_rows, leaders).join(tested, ["a", "b"], "left_anti")
+        open_rows = open_rows.where(~leads(leaders)).select("band", "doc_id")
 
     if links is not None:
         members = (members.join(groups.toDF("rep", "component"), "rep", "left")

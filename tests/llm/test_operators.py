@@ -101,6 +101,28 @@ def test_near_duplicates(documents, texts, nothing):
     assert near_duplicates.duplicate_groups(nothing).isEmpty()
 
 
+def test_edited_copies_without_their_original(spark):
+    # made-up words; most copies are linked only through other copies
+    rng = random.Random(5)
+    sets, rows = [], []
+    for i in range(300):
+        words = [f"w{k}" for k in range(134)]
+        for k in rng.sample(range(134), 3):
+            words[k] = f"x{rng.randrange(10 ** 9)}"
+        rows.append((i, " ".join(words)))
+        sets.append({tuple(words[k:k + 5]) for k in range(130)})
+    group = list(range(len(sets)))
+    for a in range(len(sets)):
+        for b in range(a):
+            both = len(sets[a] & sets[b])
+            if 100 * both >= 75 * (len(sets[a] | sets[b])) and group[a] != group[b]:
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    got = {r["doc_id"]: r["component_id"] for r in near_duplicates.duplicate_groups(
+        spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert got == dict(enumerate(group))
+
+
 @pytest.mark.parametrize("per_table", [200_000, 20])
 def test_benchmark_passages(spark, documents, texts, nothing, per_table):
     words = decontaminate.words_of
