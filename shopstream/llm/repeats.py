@@ -18,6 +18,9 @@ match is brought together first:
    from the leaves up.  An interval whose occurrences differ in the byte before
    them, so that it cannot be extended to the left, is a maximal repeat and is
    reported with all its occurrences.
+4. A footer with other text around it in every document gives one anchor more
+   contexts than a task can hold.  Their windows are hashed one by one instead,
+   and all but the first of equal windows are repeated.
 
 Odd input: a null or empty text has no bytes; texts of under 100 bytes have no
 repeats; very long texts are read in pieces that overlap; rows that share an id
@@ -44,6 +47,7 @@ LENGTH = 100                 # shortest repeat, in bytes
 ANCHOR = 32                  # bytes of an anchor
 SPAN = LENGTH - ANCHOR + 1   # anchor places in a window
 PIECE = 1 << 20              # window starts handled at once
+CROWD = 20_000               # most contexts of an anchor sorted in one task, of up to 2 KB each
 
 _RANDOM = np.random.default_rng(20240302)
 
@@ -287,6 +291,37 @@ def repeat_ends(cut: DataFrame) -> DataFrame:
             .mapInArrow(read, "doc_id bigint, start bigint, end bigint"))
 
 
+def repeated_windows(cut: DataFrame) -> DataFrame:
+    """Repeated windows (doc_id, start, end) among contexts, however many share an anchor."""
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            # a context has at most SPAN windows, so these texts together are shorter than a piece
+            for part in (batch.slice(i, 5_000) for i in range(0, batch.num_rows, 5_000)):
+                texts = part["bytes"].to_pylist()
+                sizes = np.array([len(t) for t in texts])
+                windows = sizes - LENGTH + 1
+                row = np.repeat(np.arange(len(texts)), windows)
+                step = np.arange(len(row)) - np.repeat(np.cumsum(windows) - windows, windows)
+                at = (np.cumsum(sizes) - sizes)[row] + step
+                sums = _CONTENTS.prefixes(np.frombuffer(b"".join(texts), np.uint8))
+                yield pa.RecordBatch.from_arrays(
+                    [part["anchor"].take(pa.array(row)),
+                     pa.array(_CONTENTS.of(sums, at, at + LENGTH).view(np.int64)),
+                     part["doc_id"].take(pa.array(row)),
+                     pa.array(part["start"].to_numpy()[row] + step)],
+                    names=["anchor", "window", "doc_id", "start"])
+
+    windows = cut.select("anchor", "doc_id", "start", "bytes").mapInArrow(
+        read, "anchor bigint, window bigint, doc_id bigint, start bigint")
+    first = (windows.groupBy("anchor", "window")
+             .agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count(F.lit(1)).alias("n"))
+             .where("n > 1").drop("n"))
+    return (windows.join(first, ["anchor", "window"])
+            .where(~(F.col("doc_id").eqNullSafe(F.col("first.doc_id"))
+                     & (F.col("start") == F.col("first.start"))))
+            .select("doc_id", "start", (F.col("start") + LENGTH).alias("end")))
+
+
 def repeated_spans(documents: DataFrame) -> DataFrame:
     """Spans of bytes (doc_id, start, end) that repeat earlier text; spans may overlap."""
     scanned = _scan(documents)
@@ -301,7 +336,13 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
                                           + (LENGTH - 1)).alias("end")))
     several = first.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     open_ends = first.join(several, "anchor", "left_semi").select("anchor", "first.*")
-    return copies.unionByName(repeat_ends(_cut(documents, open_ends)))
+    ends = _cut(documents, open_ends)
+    crowded = several.where(F.col("n") > CROWD).select("anchor")
+    if crowded.isEmpty():
+        return copies.unionByName(repeat_ends(ends))
+    ends, crowded = stored(ends, "repeats"), stored(crowded, "repeats")
+    return (copies.unionByName(repeat_ends(ends.join(crowded, "anchor", "left_anti")))
+            .unionByName(repeated_windows(ends.join(crowded, "anchor", "left_semi"))))
 
 
 def remove_repeats(documents: DataFrame) -> DataFrame:

@@ -163,6 +163,24 @@ def test_repeated_bytes(documents, texts, nothing):
     assert repeats.remove_repeats(nothing).isEmpty()
 
 
+def test_footer_between_different_texts(spark, monkeypatch):
+    # made-up documents: one footer with different letters around it in each
+    rng, footer = random.Random(6), "".join(random.Random(7).choices("abcdefgh ", k=110))
+    texts = [rng.randbytes(40).hex() + footer + rng.randbytes(40).hex() for _ in range(21_500)]
+    sorted_together = []
+    plain = repeats.repeat_ends
+    monkeypatch.setattr(repeats, "repeat_ends", lambda cut: sorted_together.append(cut) or plain(cut))
+    got = {r["doc_id"]: [tuple(x) for x in r["removed"]] for r in repeats.remove_repeats(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()}
+    want, seen = {}, set()
+    for i, t in enumerate(texts):
+        hits = [k for k in range(len(t) - 99) if t[k:k + 100] in seen]
+        seen.update(t[k:k + 100] for k in range(len(t) - 99))
+        want[i] = [(hits[0], hits[-1] + 100)] if hits else []
+    assert got == want
+    assert all(cut.groupBy("anchor").count().where("count > 20000").isEmpty() for cut in sorted_together)
+
+
 def test_maximal_repeats_list_all_occurrences():
     text = b"xabcabcyabc"
     rows = np.zeros((len(text), 12), np.uint8)
