@@ -2,13 +2,15 @@
 
 Training shards should hold about as many documents each, and documents that
 belong together (here: with equal texts) should lie in one shard, so that a
-later pass over a shard sees all copies.  Every document starts in a shard of
-its own hash.  In each round a join shows every document which shard most of
-its linked neighbours are in, and it moves there as far as the shard's quota
-allows; whole groups are let in or turned away together.  Groups larger than a
-shard are cut into parts first, so that a hot group spreads over several
-shards.  At last the surplus of full shards, documents without links first,
-fills the gaps of the others: row counts then differ by one at most.
+later pass over a shard sees all copies.  Groups larger than a shard are cut
+into parts, so that a hot group spreads over several shards.  Large groups are
+placed first, the largest ahead, each where it fits.  Every other document
+starts in a shard picked by its hash from the room that is left.  In each round
+a join shows every document which shard most of its linked neighbours are in,
+and it moves there as far as the shard's quota allows; whole groups are let in
+or turned away together.  At last the surplus of full shards, documents without
+links first and large groups last, fills the gaps of the others: row counts then
+differ by one at most.
 
 Odd input: a null text has no bytes and forms a group with other null texts; a
 null doc_id sorts first; repeated rows are placed one by one; fewer documents
@@ -17,6 +19,8 @@ than shards leave some shards empty.
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +28,7 @@ from shopstream.llm.corpus import corpus_table
 from shopstream.session import stored
 
 RECORD_BYTES = 16
+LARGE = 64      # a group of at least this part of a shard is placed as a whole
 
 
 def _fraction(key: str, turn: int) -> Column:
@@ -31,26 +36,56 @@ def _fraction(key: str, turn: int) -> Column:
     return F.pmod(F.xxhash64(key, F.lit(turn)), F.lit(1 << 30)) / float(1 << 30)
 
 
-def propagate(nodes: DataFrame, shards: int, rounds: int = 6, slack: float = 0.25) -> DataFrame:
-    """Move linked rows towards their neighbours' shards under quotas.
+def fit_groups(sizes: dict[int, int], shards: int, quota: int) -> tuple[dict[int, int], list[int]]:
+    """Shard of each group, the largest placed first, and the room left in every shard.
+
+    A group goes to the fullest shard that has room for all of it, or else to
+    the emptiest one.
+    """
+    room, placed = [quota] * shards, {}
+    for link, n in sorted(sizes.items(), key=lambda x: (-x[1], x[0])):
+        fits = [s for s in range(shards) if room[s] >= n]
+        placed[link] = min(fits, key=room.__getitem__) if fits else max(range(shards), key=room.__getitem__)
+        room[placed[link]] -= n
+    return placed, [max(0, r) for r in room]
+
+
+def propagate(nodes: DataFrame, shards: int, rounds: int = 6) -> DataFrame:
+    """Place large groups, then move other linked rows towards their neighbours' shards.
 
     ``nodes`` has row_key and link (rows with equal non-null links are
-    neighbours).  Returns row_key, link and shard; no shard holds more than
-    its share of all rows plus ``slack`` by its moves, as far as hashing
-    spreads them.
+    neighbours).  Returns row_key, link, shard and rank: 0 for rows of large
+    groups, 1 for other linked rows, 2 for single ones.  Moves fill no shard
+    with more linked rows than its share, as far as hashing spreads them.
     """
+    spark = nodes.sparkSession
     total = nodes.count()
-    share = max(1.0, total / shards)
-    # a link with more rows than a quarter of a shard is cut into parts
+    share = max(1, total // shards)
+    # only a link with more rows than a shard is cut into parts
     sizes = nodes.where(F.col("link").isNotNull()).groupBy("link").agg(F.count(F.lit(1)).alias("n"))
-    linked = sizes.where("n > 1").withColumn("parts", F.ceil(F.col("n") / F.lit(share / 4)))
-    state = nodes.join(linked, "link", "left").select(
-        "row_key", F.when(F.col("n").isNotNull(), F.xxhash64(
-            "link", F.pmod(F.xxhash64("row_key"), F.col("parts")))).alias("link"),
-        F.pmod(F.xxhash64("row_key"), F.lit(shards)).cast("int").alias("shard"))
-    state = stored(state, "sharding")
+    linked = sizes.where("n > 1").withColumn("parts", F.ceil(F.col("n") / F.lit(share)))
+    state = stored(nodes.join(linked, "link", "left").select("row_key", F.when(
+        F.col("n").isNotNull(), F.xxhash64("link", F.pmod(F.xxhash64("row_key"), F.col("parts"))))
+        .alias("link")), "sharding")
+    # at most LARGE groups a shard: bounded by the job, not by the data
+    large = {r["link"]: r["n"] for r in state.where(F.col("link").isNotNull()).groupBy("link").agg(
+        F.count(F.lit(1)).alias("n")).where(F.col("n") * LARGE >= share).collect()}
+    fixed, room = fit_groups(large, shards, share)
+    ends = list(accumulate(room if any(room) else [1] * shards))
+    spot = F.pmod(F.xxhash64("row_key"), F.lit(ends[-1]))
+    start = F.size(F.filter(F.array(*map(F.lit, ends)), lambda end: end <= spot))
+    places = spark.createDataFrame(list(fixed.items()), "link bigint, fixed int")
+    state = stored(state.join(F.broadcast(places), "link", "left").select(
+        "row_key", "link", F.coalesce("fixed", start).alias("shard"),
+        F.when(F.col("fixed").isNotNull(), 0).when(F.col("link").isNotNull(), 1).otherwise(2)
+        .alias("rank")), "sharding")
+    # only small groups move; the rows without a link would all meet in one task of the joins
+    settled, state = state.where("rank <> 1"), state.where("rank = 1")
+    if state.isEmpty():
+        return settled
+    free = F.broadcast(spark.createDataFrame(list(enumerate(room)), "to int, free bigint"))
     for turn in range(rounds):
-        votes = (state.where(F.col("link").isNotNull()).groupBy("link", "shard")
+        votes = (state.groupBy("link", "shard")
                  .agg(F.count(F.lit(1)).alias("votes")))
         wish = votes.groupBy("link").agg(
             F.max_by("shard", F.struct("votes", F.xxhash64("link", "shard"))).alias("wish"),
@@ -60,17 +95,18 @@ def propagate(nodes: DataFrame, shards: int, rounds: int = 6, slack: float = 0.2
                  .agg(F.sum(F.col("members") - F.col("there")).alias("asked")))
         leaving = (votes.join(wish, "link").where(F.col("shard") != F.col("wish"))
                    .groupBy(F.col("shard").alias("to")).agg(F.sum("votes").alias("leaving")))
+        # single rows make way at last, so only linked ones take room
         room = (state.groupBy(F.col("shard").alias("to")).agg(F.count(F.lit(1)).alias("held"))
-                .join(leaving, "to", "left").join(asked, "to", "inner")
-                .select("to", (F.greatest(F.lit(0.0), F.lit(share * (1 + slack)) - F.col("held")
+                .join(free, "to").join(leaving, "to", "left").join(asked, "to", "inner")
+                .select("to", (F.greatest(F.lit(0.0), F.col("free") - F.col("held")
                                           + F.coalesce("leaving", F.lit(0))) / F.col("asked"))
                         .alias("let_in")))
         moves = (wish.where("there < members").join(room, wish["wish"] == room["to"])
                  .where(_fraction("link", turn) < F.col("let_in")).select("link", "wish"))
         state = stored(state.join(moves, "link", "left")
-                       .select("row_key", "link", F.coalesce("wish", "shard").alias("shard")),
+                       .select("row_key", "link", F.coalesce("wish", "shard").alias("shard"), "rank"),
                        "sharding")
-    return state
+    return settled.unionByName(state)
 
 
 def number_within(rows: DataFrame, group: str, *order: str) -> DataFrame:
@@ -102,8 +138,7 @@ def balanced_shards(nodes: DataFrame, shards: int) -> DataFrame:
     ``nodes`` has row_key and link.  Returns row_key, shard and slot.
     """
     state = propagate(nodes, shards)
-    placed = number_within(state.withColumn("single", F.col("link").isNull()),
-                           "shard", "single", "link", "row_key")
+    placed = number_within(state, "shard", "rank", "link", "row_key")
     placed = stored(placed.select("row_key", "shard", "place"), "sharding")
     spark = nodes.sparkSession
     held = {r["shard"]: r["n"] for r in

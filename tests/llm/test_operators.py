@@ -260,6 +260,20 @@ def test_shards(documents, texts, nothing):
     assert sharding.document_shards(nothing).isEmpty()
 
 
+def test_groups_that_fit_a_shard_stay_whole(spark):
+    sizes = [50, 45, 40, 30, 30, 20, 20, 13, 5, 4, 3, 2]
+    texts = [f"copy {g}" for g, n in enumerate(sizes) for _ in range(n)]
+    texts += [f"single {i}" for i in range(400 - len(texts))]
+    rows = sharding.document_shards(spark.createDataFrame(
+        list(enumerate(texts)), "doc_id bigint, text string"), shards=8).collect()
+    held, where = {}, {}
+    for r in rows:
+        held[r["shard"]] = held.get(r["shard"], 0) + 1
+        where.setdefault(texts[r["doc_id"]], set()).add(r["shard"])
+    assert held == dict.fromkeys(range(8), 50)
+    assert all(len(s) == 1 for s in where.values())
+
+
 def test_web_archives(spark, scratch):
     pages = {1: "<p>a</p>", 2: "<p>b</p>" * 3000, 3: "<p>a</p>", 4: None, 5: "", 6: "WARC/1.1\r\n\r\né"}
     df = spark.createDataFrame([(i, f"http://x/{i} z", h) for i, h in pages.items()],
