@@ -6,15 +6,16 @@ form groups, of which one document stays.
 
 1. Each text is reduced, where it is read, to the size of its set, a key of
    the whole set, band keys (hashes of five MinHash values each) and an odd
-   sketch: every MinHash sample flips one bit of a small bitmap.  The bits in
-   which two sketches differ estimate how many samples differ, most precisely
-   for very similar sets.
+   sketch: each of the set's smallest hashes, a MinHash sample without
+   replacement, flips one bit of a bitmap.  The bits in which two sketches differ
+   estimate how many samples differ, most precisely for very similar sets.
 2. Documents with equal sets collapse to the one with the smallest id.
 3. Documents that share a band key are candidates.  To stay linear in large
-   groups, all members are first compared with the bucket's most central
-   documents alone, those that share most band keys with others.  Further
-   rounds compare more and more members with those of other groups.  Only a
-   document that was compared leaves its bucket, and a bucket is settled when
+   groups, each document is first compared with one other alone: of its buckets'
+   most central members, which share most band keys with others, the one it meets
+   most often.  Further rounds compare more and more members with those of other
+   groups.  Only a document that all others in its bucket were compared with
+   leaves it, and a bucket is settled when
    the rest of it is one group, so no two candidates in different groups stay
    untested.
 4. Sketches drop most false candidates; the rest are confirmed on the full
@@ -41,12 +42,13 @@ from shopstream.session import stored
 
 SHINGLE = 5
 ROWS, BANDS = 5, 40
-SKETCH_BITS = 512
+SAMPLES = 512        # smallest hashes of a set that its sketch holds
+SKETCH_BITS = 1024
 MIN_PERCENT = 75
 
-# Sketches of sets as similar as 0.75 differ in 83 bits on average, with a
-# standard deviation of about 12.
-MAX_SKETCH_BITS = 132
+# Two samples of large sets may share fewer shingles than expected; this is five
+# standard deviations of how many they then differ by.
+SLACK = 100
 
 GROWTH = 8      # times as many members of a bucket are compared in each further round
 BLOCK = 2_000   # members of a bucket that one task compares
@@ -91,9 +93,10 @@ def signatures(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     bands = np.zeros((len(sets), BANDS), np.uint64)
     for k in range(ROWS):
         bands = mix(bands + samples[:, k::ROWS])
-    bit = (samples >> np.uint64(64 - SKETCH_BITS.bit_length() + 1)).astype(np.int64)
-    flips = np.bincount((np.arange(len(sets))[:, None] * SKETCH_BITS + bit).ravel(),
-                        minlength=len(sets) * SKETCH_BITS) & 1
+    lowest = [s[:SAMPLES] for s in sets]  # sets are sorted
+    row = np.repeat(np.arange(len(sets)), [len(s) for s in lowest])
+    bit = (np.concatenate(lowest) % np.uint64(SKETCH_BITS)).astype(np.int64)
+    flips = np.bincount(row * SKETCH_BITS + bit, minlength=len(sets) * SKETCH_BITS) & 1
     return bands, np.packbits(flips.astype(np.uint8).reshape(len(sets), -1), axis=1).view(np.int64)
 
 
@@ -128,9 +131,17 @@ def sketch_documents(documents: DataFrame) -> DataFrame:
                 "sketch array<bigint>")
 
 
-def differing_bits(a: Column, b: Column) -> Column:
-    """Number of bits in which two odd sketches differ."""
-    return sum((F.bit_count(a[i].bitwiseXOR(b[i])) for i in range(SKETCH_BITS // 64)), F.lit(0))
+def may_link(a: Column, b: Column) -> Column:
+    """Whether two odd sketches (size of the set, bits) leave room for a similarity of MIN_PERCENT.
+
+    Sketches never differ in more bits than their samples do in shingles, so for
+    sets sampled whole nothing is lost.
+    """
+    bits = sum((F.bit_count(a["bits"][i].bitwiseXOR(b["bits"][i])) for i in range(SKETCH_BITS // 64)), F.lit(0))
+    larger = F.greatest(a["size"], b["size"])
+    common = (a["size"] + b["size"]) * (MIN_PERCENT / (100 + MIN_PERCENT)) * F.least(F.lit(1.0), SAMPLES / larger)
+    differ = F.least(a["size"], F.lit(SAMPLES)) + F.least(b["size"], F.lit(SAMPLES)) - 2 * common
+    return bits <= differ + F.when(larger > SAMPLES, SLACK).otherwise(0.001)
 
 
 def confirmed(pairs: DataFrame, documents: DataFrame) -> DataFrame:
@@ -180,7 +191,7 @@ def across_groups(rows: DataFrame, leaders: int) -> DataFrame:
     return (members.join(heads, ["band", "block"])
             .where((F.col("component") != F.col("of"))
                    & (~F.col("leading") | (F.col("doc_id") < F.col("head")))
-                   & (differing_bits(F.col("sketch"), F.col("other")) <= MAX_SKETCH_BITS))
+                   & (may_link(F.col("sketch"), F.col("other"))))
             .select(F.least("doc_id", "head").alias("a"), F.greatest("doc_id", "head").alias("b"))
             .distinct())
 
@@ -193,7 +204,8 @@ def duplicate_groups(documents: DataFrame, leaders: int = 3) -> DataFrame:
     reps = sketched.join(first, "set_key")
     members = stored(reps.select("doc_id", "rep"), "near-duplicates")
     unique = sketched.join(first.select(F.col("rep").alias("doc_id")), "doc_id", "left_semi")
-    sketches = unique.select("doc_id", "sketch")
+    sketches = unique.select("doc_id", F.struct(F.col("n_shingles").alias("size"),
+                                                F.col("sketch").alias("bits")).alias("sketch"))
 
     banded = unique.select(F.explode("bands").alias("band"), "doc_id")
     shared = banded.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
@@ -202,17 +214,16 @@ def duplicate_groups(documents: DataFrame, leaders: int = 3) -> DataFrame:
     buckets = stored(buckets.join(central, "doc_id").select("band", "doc_id", "weight"),
                      "near-duplicates")
 
-    # first the most central members against all others of their buckets
-    order = Window.partitionBy("band").orderBy(F.desc("weight"), "doc_id")
-    heads = (buckets.withColumn("place", F.row_number().over(order))
-             .where(F.col("place") <= leaders).select("band", F.col("doc_id").alias("head")))
-    pairs = (buckets.join(heads, "band").where(F.col("doc_id") != F.col("head"))
-             .select(F.least("doc_id", "head").alias("a"), F.greatest("doc_id", "head").alias("b"))
-             .distinct())
+    # first each document against one alone: the most central one that it shares most buckets with
+    heads = buckets.groupBy("band").agg(
+        F.max_by("doc_id", F.struct("weight", -F.col("doc_id"))).alias("head"))
+    nearest = (buckets.join(heads, "band").where(F.col("doc_id") != F.col("head"))
+               .groupBy("doc_id", "head").agg(F.count(F.lit(1)).alias("shared"))
+               .groupBy("doc_id").agg(F.max_by("head", F.struct("shared", -F.col("head"))).alias("head")))
+    pairs = nearest.select(F.least("doc_id", "head").alias("a"), F.greatest("doc_id", "head").alias("b")).distinct()
     near = (pairs.join(sketches.toDF("a", "sa"), "a").join(sketches.toDF("b", "sb"), "b")
-            .where(differing_bits(F.col("sa"), F.col("sb")) <= MAX_SKETCH_BITS).select("a", "b"))
-    open_rows = (buckets.join(heads.toDF("band", "doc_id"), ["band", "doc_id"], "left_anti")
-                 .select("band", "doc_id"))
+            .where(may_link(F.col("sa"), F.col("sb"))).select("a", "b"))
+    open_rows = buckets.select("band", "doc_id")
     links, tested = None, None
     groups = sketches.select("doc_id", F.col("doc_id").alias("component"))
     while True:
