@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import sys
 from collections.abc import Callable
 from types import ModuleType
@@ -26,6 +27,14 @@ def rename_free(df: DataFrame, wanted: str) -> str:
     return name
 
 
+def shared_uri(spark: SparkSession, folder: str) -> str:
+    """``folder`` with the scheme of the file system that Spark takes it for."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    default = hadoop.FileSystem.getDefaultUri(spark._jsc.hadoopConfiguration())
+    uri = hadoop.Path(folder).makeQualified(default, hadoop.Path("/")).toString()
+    return uri.replace("file:/", "file:///") if re.match("file:/[^/]", uri) else uri
+
+
 def kept_in_worker(name: str, make: Callable[[], Any]) -> Any:
     """A value that a Python worker makes once and keeps for its later tasks."""
     kept = vars(sys.modules.setdefault("_shopstream_worker", ModuleType("_shopstream_worker")))

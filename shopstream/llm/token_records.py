@@ -32,12 +32,14 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstream.llm.corpus import corpus_table, kept_in_worker
+from shopstream.llm.corpus import corpus_table, kept_in_worker, shared_uri
 from shopstream.session import checkpoint_root, fresh_dir, stored
 
 INDEX_ENTRY = np.dtype([("doc_id", "<i8"), ("null_id", "<i8"), ("offset", "<i8"), ("n_ids", "<i8")])
 
 _CASTAGNOLI = 0x82F63B78  # reflected CRC-32C polynomial
+FILE_BYTES = 256 << 20    # most text that goes into one file, about
+FIRST = "\ufdd0"          # marks a text's first word; not a character of any text
 _LANE = 2048              # 16-bit units checked side by side
 
 
@@ -110,22 +112,26 @@ class WordEncoder:
         return [np.array(e.ids, self.kind).tobytes() for e in
                 self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def encode(self, text: str) -> bytes:
-        """Token ids of a text as little-endian integers."""
-        if any(a in text for a in self.added):  # such a token is cut out before anything else
-            return self._encode([text])[0]
-        first, *words = text.split(" ")
-        ids = list(map(self.seen.get, words))
-        if None in ids:
-            new = list({w for w, i in zip(words, ids) if i is None})
-            if any(not w or w[0].isspace() or w[-1].isspace() for w in new):
-                return self._encode([text])[0]  # blanks in a row are split by what follows them
-            if len(self.seen) + len(new) > self.remembered:
-                self.seen.clear()
-            found = dict(zip(new, self._encode([" " + w for w in new])))
-            ids = [found[w] if i is None else i for w, i in zip(words, ids)]
-            self.seen.update(found)
-        return b"".join(self._encode([first]) + ids)
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Token ids of each text as little-endian integers."""
+        # a text's first word has no blank before it, so it is kept under a name of its own
+        cut = [[FIRST + first, *words] for first, *words in (t.split(" ") for t in texts)]
+        needed = set().union(*cut)
+        new = needed - self.seen.keys()
+        if len(self.seen) + len(new) > self.remembered:
+            self.seen.clear()
+            new = needed
+        # blanks in a row are split by what follows them, and added tokens are cut out before anything else
+        whole = {w for w in new if w in ("", FIRST) or w[0].isspace() or w[-1].isspace()
+                 or any(a in w for a in self.added)}
+        plain = list(new - whole)
+        self.seen |= dict(zip(plain, self._encode(
+            [w[1:] if w[0] == FIRST else " " + w for w in plain]))) | dict.fromkeys(whole)
+        found = [list(map(self.seen.__getitem__, words)) for words in cut]
+        odd = [i for i, ids in enumerate(found) if None in ids]
+        for i, ids in zip(odd, self._encode([texts[i] for i in odd])):
+            found[i] = [ids]
+        return [b"".join(ids) for ids in found]
 
 
 def write_token_records(documents: DataFrame, tokenizer_path: str, folder: str,
@@ -136,7 +142,9 @@ def write_token_records(documents: DataFrame, tokenizer_path: str, folder: str,
     n_records, n_ids and id_bytes (size of an id).  ``folder`` must be on storage all executors share.
     """
     spark = documents.sparkSession
-    files = files or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if not files:
+        size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        files = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // FILE_BYTES))
     docs = (documents.select(F.col("doc_id").cast("bigint"), "text")
             .repartitionByRange(files, "doc_id").sortWithinPartitions("doc_id"))
 
@@ -154,7 +162,7 @@ def write_token_records(documents: DataFrame, tokenizer_path: str, folder: str,
         end, size = np.array([end_id], encoder.kind).tobytes(), encoder.kind.itemsize
         with store.open_output_stream(f"{root}/{name}", compression=None) as out:
             while batch is not None:
-                payloads = [encoder.encode(t or "") + end for t in batch["text"].to_pylist()]
+                payloads = [ids + end for ids in encoder.encode([t or "" for t in batch["text"].to_pylist()])]
                 heads = [len(p).to_bytes(8, "little") for p in payloads]
                 head_crc, body_crc = masked(crc.of(heads)), masked(crc.of(payloads))
                 for doc, p, h, a, b in zip(batch["doc_id"].to_pylist(), payloads, heads,
@@ -232,9 +240,7 @@ def corpus_token_records(spark: SparkSession, data_dir: str,
                          tokenizer_dir: str | None = None) -> DataFrame:
     """Write every document's token ids as record files and read them back."""
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    folder = fresh_dir(f"{checkpoint_root(spark)}/shopstream/token-records")
-    if "://" not in folder and not folder.startswith("file:"):
-        folder = f"file://{folder}"
+    folder = shared_uri(spark, fresh_dir(f"{checkpoint_root(spark)}/shopstream/token-records"))
     files = write_token_records(corpus_table(spark, data_dir, "documents", "doc_id", "text"),
                                 tokenizer, folder)
     return read_token_records(files, ids=False)
