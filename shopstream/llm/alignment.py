@@ -31,6 +31,7 @@ import os
 import re
 from collections.abc import Iterable, Iterator
 from functools import reduce
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -44,7 +45,7 @@ from shopstream.session import stored
 
 CUT = re.compile(r"(?<=\S) ")   # no token of either vocabulary reaches over the start of such a blank
 FAN_IN = 8                      # fragments joined at once
-AT_ONCE = 1 << 22               # characters worked on at once
+AT_ONCE = 1 << 21               # characters worked on at once
 
 COUNTS = "n_a bigint, n_b bigint, n_groups bigint, n_links bigint, groups_sha256 string"
 LINKS = "links array<bigint>, times array<bigint>"
@@ -140,8 +141,9 @@ class Aligner:
 
     def learn(self, strings: Iterable[str]) -> dict[str, tuple | None]:
         """Groups, links and numbers of tokens (b's times 2**32) of strings after a blank; None if not the same."""
-        found = {}
-        for s, a, b, same in self.tokens(list(strings)):
+        found, strings = {}, list(strings)
+        slices = (strings[at:at + 10_000] for at in range(0, len(strings), 10_000))
+        for s, a, b, same in chain.from_iterable(map(self.tokens, slices)):
             groups, links = self.closed(a, b) if same else ("", [])
             found[s] = (groups, np.array(links, np.int64).tobytes(), len(a) + (len(b) << 32)) if same else None
         return found

@@ -22,6 +22,7 @@ gives an empty result.
 from __future__ import annotations
 
 import re
+from bisect import bisect
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -98,15 +99,20 @@ def contexts(text: str, start: int, end: int) -> list[str]:
 def mentions(text: str) -> tuple[list[tuple], list[tuple]]:
     """Base spans, and all seeds and possible identifiers with value and patterns."""
     base = base_spans(text)
-    taken = sorted((s, e) for _, s, e in base)
+    taken: list[tuple[int, int]] = []  # disjoint and sorted, so only neighbours can overlap a find
+    for s, e in sorted((s, e) for _, s, e in base):
+        if taken and s < taken[-1][1]:
+            s, e = taken[-1][0], max(e, taken.pop()[1])
+        taken.append((s, e))
     found = [(k, s, e, True) for k, s, e in base]
     for k, kind in enumerate(KINDS):
         if kind == "email" and not any(at in text for at in ("(at", "[at", "{at")):
             continue
         for m in _LOOSE[kind].finditer(text):
-            if all(e <= m.start() or s >= m.end() for s, e in taken):
+            at = bisect(taken, m.span())
+            if (not at or taken[at - 1][1] <= m.start()) and (at == len(taken) or taken[at][0] >= m.end()):
                 found.append((k, *m.span(), False))
-                taken.append(m.span())
+                taken.insert(at, m.span())
     return base, [(k, s, e, re.sub(r"[\s().-]+", "", text[s:e]).lower(), seed, contexts(text, s, e))
                   for k, s, e, seed in found]
 
@@ -189,10 +195,12 @@ def redact(documents: DataFrame) -> DataFrame:
     both = documents.join(spans, F.col("doc_id").eqNullSafe(F.col(doc))
                           & (F.xxhash64("text") == F.col(key)), "left")
     labels = F.array(*[F.lit(f"[{k.upper()}]") for k in KINDS])
-    # text up to each span, its label, and at last the rest of the text
+    # text up to each span, its label, and at last the rest of the text; overlapping
+    # spans have one label
     cut = F.aggregate(
         found, F.struct(F.lit("").alias("out"), F.lit(0).alias("at")),
-        lambda acc, s: F.when(s["start"] < acc["at"], acc).otherwise(F.struct(
+        lambda acc, s: F.when(s["start"] < acc["at"], F.struct(
+            acc["out"].alias("out"), F.greatest(acc["at"], s["end"]).alias("at"))).otherwise(F.struct(
             F.concat(acc["out"], F.substring("text", acc["at"] + 1, s["start"] - acc["at"]),
                      F.get(labels, s["kind"])).alias("out"), s["end"].alias("at"))),
         lambda acc: F.concat(acc["out"], F.substring("text", acc["at"] + 1, F.length("text"))))

@@ -25,6 +25,7 @@ import json
 import uuid
 import zlib
 from collections.abc import Iterator
+from datetime import UTC, datetime
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -32,7 +33,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstream.llm.corpus import corpus_table
+from shopstream.llm.corpus import corpus_table, shared_uri
 from shopstream.session import checkpoint_root, fresh_dir, stored
 
 _REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -46,13 +47,17 @@ def warc_record(fields: dict[str, str], body: bytes) -> bytes:
 
 
 def page_record(page_id: int | None, url: str | None, html: str | None,
-                refers_to: int | None) -> bytes:
-    """The response record of a page, or its revisit record if it refers to another page."""
+                refers_to: int | None, date: str) -> bytes:
+    """The response record of a page, or its revisit record if it refers to another page.
+
+    ``date`` is when the page was archived, as ``YYYY-MM-DDThh:mm:ssZ``.
+    """
     payload = (html or "").encode("utf-8", "surrogatepass")
     url = "".join(c if c > " " else "%20" for c in url or "urn:unknown")
     fields = {
         "WARC-Type": "response" if refers_to is None else "revisit",
         "WARC-Record-ID": f"<urn:page:{'' if page_id is None else page_id}>",
+        "WARC-Date": date,
         "WARC-Target-URI": url,
         "WARC-Payload-Digest": "sha1:" + base64.b32encode(hashlib.sha1(payload).digest()).decode(),
         "Content-Type": "application/http;msgtype=response"}
@@ -102,25 +107,20 @@ class _Inflated:
         return out
 
 
-def read_records(source: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Fields (names in lower case) and body of every record of a gzip archive."""
+def read_records(source: BinaryIO) -> Iterator[tuple[dict[str, str], bytes, bytes]]:
+    """Fields (names in lower case, the last of repeated ones), head as written and body of every record."""
     stream = _Inflated(source)
     while line := stream.line():
         if not line.strip():
             continue
         if not line.startswith(b"WARC/"):
             raise ValueError("a record does not start with its version")
-        fields = {}
+        fields, head = {}, [line]
         while (line := stream.line()).strip():
+            head.append(line)
             name, _, value = line.decode("utf-8", "replace").partition(":")
             fields[name.strip().lower()] = value.strip()
-        yield fields, stream.take(int(fields["content-length"]))
-
-
-_PROPER = {"warc-type": "WARC-Type", "warc-record-id": "WARC-Record-ID",
-           "warc-target-uri": "WARC-Target-URI", "warc-payload-digest": "WARC-Payload-Digest",
-           "warc-refers-to": "WARC-Refers-To", "warc-profile": "WARC-Profile",
-           "content-type": "Content-Type"}
+        yield fields, b"".join([*head, line]), stream.take(int(fields["content-length"]))
 
 
 def normalise(source: BinaryIO, out: BinaryIO, index: BinaryIO) -> int:
@@ -130,10 +130,9 @@ def normalise(source: BinaryIO, out: BinaryIO, index: BinaryIO) -> int:
     length of its member in ``out``.
     """
     offset = count = 0
-    for fields, body in read_records(source):
-        plain = {_PROPER.get(k, k): v for k, v in fields.items() if k != "content-length"}
+    for fields, head, body in read_records(source):
         pack = zlib.compressobj(6, zlib.DEFLATED, 31)
-        member = pack.compress(warc_record(plain, body)) + pack.flush()
+        member = pack.compress(head + body + b"\r\n\r\n") + pack.flush()
         out.write(member)
         index.write((json.dumps({"id": fields.get("warc-record-id"), "type": fields.get("warc-type"),
                                  "offset": offset, "length": len(member)}) + "\n").encode())
@@ -142,11 +141,14 @@ def normalise(source: BinaryIO, out: BinaryIO, index: BinaryIO) -> int:
     return count
 
 
-def archive_pages(pages: DataFrame, folder: str, max_bytes: int = 64 << 20) -> DataFrame:
+def archive_pages(pages: DataFrame, folder: str, max_bytes: int = 64 << 20,
+                  archived: datetime | None = None) -> DataFrame:
     """Write ``pages`` (page_id, url, html) as archives compressed as one stream each.
 
+    Records bear the time ``archived``, by default now.
     A new file starts after ``max_bytes`` of records.  Returns the files (path).
     """
+    date = (archived or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     html = F.coalesce("html", F.lit(""))
     keyed = pages.select("page_id", "url", html.alias("html"), F.sha1(html).alias("digest"))
     stored_once = (keyed.groupBy("digest")
@@ -168,7 +170,7 @@ def archive_pages(pages: DataFrame, folder: str, max_bytes: int = 64 << 20) -> D
                     out = store.open_output_stream(f"{root}/{name}", compression=None)
                     pack, size = zlib.compressobj(1, zlib.DEFLATED, 31), 0
                     paths.append(f"{folder}/{name}")
-                record = page_record(*row)
+                record = page_record(*row, date)
                 out.write(pack.compress(record))
                 size += len(record)
                 if size >= max_bytes:
@@ -235,7 +237,7 @@ def read_archives(files: DataFrame) -> DataFrame:
                 rows = []
                 with store.open_input_stream(name, compression=None) as f:
                     for i, e in enumerate(entries):
-                        (fields, body), = read_records(io.BytesIO(f.read(e["length"])))
+                        (fields, _, body), = read_records(io.BytesIO(f.read(e["length"])))
                         head, _, payload = body.partition(b"\r\n\r\n")
                         length = int(head.lower().rpartition(b"content-length:")[2])
                         whole = fields["warc-type"] == "response"
@@ -256,9 +258,7 @@ def read_archives(files: DataFrame) -> DataFrame:
 
 def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive every page of the corpus, normalise the archives and list their records."""
-    folder = fresh_dir(f"{checkpoint_root(spark)}/shopstream/warc")
-    if "://" not in folder and not folder.startswith("file:"):
-        folder = f"file://{folder}"
+    folder = shared_uri(spark, fresh_dir(f"{checkpoint_root(spark)}/shopstream/warc"))
     streams = archive_pages(corpus_table(spark, data_dir, "pages", "page_id", "url", "html"),
                             f"{folder}/streams")
     records = read_archives(normalise_archives(streams, f"{folder}/records"))

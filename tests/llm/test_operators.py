@@ -6,11 +6,14 @@ columns whose names clash with those the operators use.
 
 from __future__ import annotations
 
+import base64
+import gzip
 import hashlib
 import io
 import os
 import random
 import re
+import time
 import uuid
 import zlib
 
@@ -29,6 +32,7 @@ from shopstream.llm import (
     token_records,
     warc,
 )
+from shopstream.llm.corpus import shared_uri
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, key string, found int"
 
@@ -290,7 +294,7 @@ def test_web_archives(spark, scratch):
 
 def test_a_cut_archive_is_an_error():
     pack = zlib.compressobj(6, zlib.DEFLATED, 31)
-    data = pack.compress(warc.page_record(1, "http://x/", "text" * 99, None)) + pack.flush()
+    data = pack.compress(warc.page_record(1, "http://x/", "text" * 99, None, "2024-03-01T00:00:00Z")) + pack.flush()
     assert warc.normalise(io.BytesIO(data), io.BytesIO(), io.BytesIO()) == 1
     with pytest.raises(EOFError):
         warc.normalise(io.BytesIO(data[:-20]), io.BytesIO(), io.BytesIO())
@@ -320,3 +324,45 @@ def test_digests_name_spans_by_kind(spark, scratch):
     row = pii.corpus_pii(spark, folder).first()
     assert row["spans"] == "email:9:15,ip:0:8" and (row["n_email"], row["n_ip"]) == (1, 1)
     assert row["base_sha256"] == hashlib.sha256(row["spans"].encode()).hexdigest()
+
+
+def test_overlapping_finds_leave_nothing_behind(spark):
+    # a made-up number that runs into a made-up address
+    rows = [(1, "call +1.415.555.0100.jane@example.org or x"), (2, "10.0.0.1 a@example.org")]
+    clean = {r["doc_id"]: r["text"] for r in pii.redact(
+        spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert clean == {1: "call [PHONE] or x", 2: "[IP] [EMAIL]"}
+
+
+def test_many_numbers_in_one_text():
+    text = " ".join(f"5550100{i:05}" for i in range(40_000))
+    start = time.process_time()
+    pii.mentions(text)
+    assert time.process_time() - start < 30  # comparing all finds with each other takes minutes
+
+
+def test_files_follow_the_default_file_system(spark):
+    hadoop = spark._jsc.hadoopConfiguration()
+    before = hadoop.get("fs.defaultFS")
+    hadoop.set("fs.defaultFS", "hdfs://names:8020")
+    try:
+        assert shared_uri(spark, "/shared/x") == "hdfs://names:8020/shared/x"
+        assert shared_uri(spark, "s3a://bucket/x") == "s3a://bucket/x"
+    finally:
+        hadoop.set("fs.defaultFS", before or "file:///")
+    assert shared_uri(spark, "/shared/x") == "file:///shared/x"
+
+
+def test_every_record_has_its_mandatory_fields():
+    pages = [(1, "http://x/1", "<p>a</p>", None), (2, None, None, None), (3, "u", "<p>a</p>", 1)]
+    pack = zlib.compressobj(6, zlib.DEFLATED, 31)
+    plain = b"".join(warc.page_record(*p, "2024-03-01T00:00:00Z") for p in pages)
+    twice = plain.replace(b"WARC-Date", b"WARC-Concurrent-To: <urn:a>\r\nWARC-Concurrent-To: <urn:b>\r\nWARC-Date")
+    out = io.BytesIO()
+    assert warc.normalise(io.BytesIO(pack.compress(twice) + pack.flush()), out, io.BytesIO()) == 3
+    assert gzip.decompress(out.getvalue()) == twice  # repeated fields included
+    for (_, _, html, refers), (fields, _, _) in zip(pages, warc.read_records(io.BytesIO(out.getvalue()))):
+        assert fields["warc-date"] == "2024-03-01T00:00:00Z" and fields["warc-record-id"].startswith("<urn:")
+        assert fields["warc-type"] == ("response" if refers is None else "revisit")
+        digest = base64.b32encode(hashlib.sha1((html or "").encode()).digest()).decode()
+        assert fields["warc-payload-digest"] == f"sha1:{digest}" and int(fields["content-length"]) > 0
