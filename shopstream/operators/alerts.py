@@ -212,3 +212,56 @@ def coupon_alerts(actions: DataFrame, window_s: int = 300, slide_s: int = 5,
     runs = candidate_runs(claims_of(rows), clicks_of(rows), window_s, slide_s, min_accounts)
     kept = latest_per_minute(runs_to_windows(runs.where(~F.col("clicked"))), window_s, slide_s)
     return throttle_alerts(windows_with_content(kept, rows, window_s, slide_s))
+
+
+def withdrawn_alerts(actions: DataFrame, window_s: int = 300, slide_s: int = 5,
+                     min_accounts: int = 3) -> DataFrame:
+    """Alerts that stood for a while and then fell to an item click that arrived late.
+
+    Time runs on two axes: a window covers event times, and what is known of it
+    grows with arrival times.  From its end on, a window stands once claims of
+    enough accounts have arrived, until its first click arrives.  So two moments
+    describe it: ``born``, the later of its end and the arrival of the last account
+    needed, and ``died``, its first click's arrival.  An alert is stored while any
+    window of its device and minute stands.  Only minutes with a click that came
+    after some window's end are looked at.
+
+    ``actions`` needs mid, uid, evid, ts and arrival_ts; replays may be present.
+    Columns: alert_id, mid, stored_at, withdrawn_at.
+    """
+    per_window = window_s // slide_s
+    rows = with_panes(actions, slide_s)
+    clicks = rows.where(_is(CLICK)).groupBy("mid", "pane").agg(F.min("arrival_ts").alias("at"))
+    claims = rows.where(_is(COUPON)).groupBy("mid", "pane", "uid").agg(F.min("arrival_ts").alias("at"))
+
+    # windows (by start) that hold a click and had ended before it arrived
+    last = F.least("pane", F.ceil(F.unix_micros("at") / (slide_s * 1_000_000)) - per_window - 1)
+    late = (clicks.withColumn("last", last).where(F.col("last") > F.col("pane") - per_window)
+            .select("mid", F.explode(F.sequence(F.col("pane") - (per_window - 1), "last")).alias("start")))
+    minutes = late.select("mid", F.floor((F.col("start") + per_window) * slide_s / 60).alias("minute")).distinct()
+    windows = minutes.withColumn("start", F.explode(F.sequence(
+        F.ceil(F.col("minute") * 60 / slide_s) - per_window,
+        F.ceil((F.col("minute") + 1) * 60 / slide_s) - 1 - per_window)))
+
+    # each window meets the panes it spans through the one or two buckets they lie in
+    spans = windows.withColumn("bucket", F.explode(F.sequence(
+        F.floor(F.col("start") / per_window), F.floor((F.col("start") + per_window - 1) / per_window))))
+    inside = F.col("pane").between(F.col("start"), F.col("start") + per_window - 1)
+
+    def within(cells: DataFrame) -> DataFrame:
+        return spans.join(cells.withColumn("bucket", F.floor(F.col("pane") / per_window)),
+                          ["mid", "bucket"]).where(inside)
+
+    arrived = within(claims).groupBy("mid", "minute", "start", "uid").agg(F.min("at").alias("at"))
+    nth = F.row_number().over(Window.partitionBy("mid", "start").orderBy("at", "uid"))
+    enough = arrived.withColumn("nth", nth).where(F.col("nth") == min_accounts)
+    vetoed = within(clicks).groupBy("mid", "start").agg(F.min("at").alias("died"))
+    end = F.timestamp_micros((F.col("start") + per_window) * slide_s * 1_000_000)
+    stood = (enough.join(vetoed, ["mid", "start"], "left").withColumn("born", F.greatest("at", end))
+             .where(F.col("died").isNull() | (F.col("born") < F.col("died"))))
+    return (stood.groupBy("mid", "minute")
+            .agg(F.min("born").alias("stored_at"), F.max("died").alias("withdrawn_at"),
+                 F.count_if(F.col("died").isNull()).alias("standing"))
+            .where("standing = 0")
+            .select(F.concat_ws("_", "mid", F.col("minute").cast("string")).alias("alert_id"), "mid",
+                    "stored_at", "withdrawn_at"))

@@ -9,6 +9,8 @@ tokens in the name (shorter names first), then by order_detail_id.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -46,6 +48,29 @@ def search(sales: DataFrame, day, keyword: str) -> DataFrame:
     return positioned(hits_of(sales, day, keyword))
 
 
+def by_relevance(sales: DataFrame, day, keyword: str, saturation: float = 1.2,
+                 length_share: float = 0.75) -> DataFrame:
+    """Hits of one day with their BM25 ``score`` and their position by it.
+
+    The index is all ``sales`` whose name has a token.  A token's weight falls with
+    the rows that hold it; repeats count less and less, and long names dilute.
+    """
+    wanted = sales.sparkSession.range(1).select(keyword_tokens(keyword)).first()[0]
+    index = sales.withColumn("tokens", name_tokens("sku_name")).where(F.size("tokens") > 0)
+    held = [F.count_if(F.array_contains("tokens", t)) for t in wanted]
+    rows, average, *held = index.agg(F.count(F.lit(1)), F.avg(F.size("tokens")), *held).first()
+
+    def weight(token: str, n: int):
+        times = F.size(F.filter("tokens", lambda x: x == F.lit(token)))
+        dilution = 1 - length_share + length_share * F.size("tokens") / F.lit(average)
+        return (F.lit(math.log(1 + (rows - n + 0.5) / (n + 0.5)) * (saturation + 1))
+                * times / (times + saturation * dilution))
+
+    score = sum((weight(t, n) for t, n in zip(wanted, held)), F.lit(0.0))
+    scored = hits_of(index, day, keyword).withColumn("score", F.round(score, 6)).drop("tokens")
+    return global_positions(scored, [F.desc("score"), F.asc("order_detail_id")])
+
+
 def percent(n, total):
     """Share of n in total as a percentage to one decimal, rounded half up."""
     return F.when(total > 0, F.floor(n * 1000.0 / total + 0.5) / 10.0).otherwise(F.lit(0.0))

@@ -70,6 +70,26 @@ def coupon_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return alert_ops.coupon_alerts(action_rows(read_table(spark, data_dir, "action_feed")))
 
 
+def alert_retractions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored coupon-abuse alerts that a later-arriving item click withdrew, with both moments."""
+    feed = read_table(spark, data_dir, "action_feed").select("mid", "uid", "evid", "ts", "arrival_ts")
+    return alert_ops.withdrawn_alerts(feed)
+
+
+ALERT_RETRACTIONS_SQL = """
+WITH w AS (SELECT mid, uid, evid, epoch_us(arrival_ts) AS seen, ts // 5000 - k AS s
+           FROM action_feed, range(60) t(k) WHERE mid IS NOT NULL AND evid IN ('coupon', 'clickItem')),
+u AS (SELECT mid, s, uid, min(seen) AS seen FROM w WHERE evid = 'coupon' GROUP BY ALL),
+a AS (SELECT mid, s, seen FROM u QUALIFY row_number() OVER (PARTITION BY mid, s ORDER BY seen) = 3),
+c AS (SELECT mid, s, min(seen) AS died FROM w WHERE evid = 'clickItem' GROUP BY ALL),
+x AS (SELECT mid, (s + 60) // 12 AS minute, greatest(seen, (s + 60) * 5000000) AS born, died
+      FROM a LEFT JOIN c USING (mid, s))
+SELECT mid || '_' || minute AS alert_id, mid, make_timestamp(min(born)) AS stored_at,
+       make_timestamp(max(died)) AS withdrawn_at
+FROM x WHERE died IS NULL OR born < died GROUP BY mid, minute HAVING count(*) = count(died)
+"""
+
+
 def alert_summary_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day: stored alerts, distinct alerting devices, the device with most alerts."""
     alerts = coupon_alerts(spark, data_dir).withColumn("alert_date", ts_utc_date("ts"))

@@ -373,3 +373,42 @@ SELECT log_date, count(*) FILTER (WHERE visits) AS visitors,
        count(*) FILTER (WHERE visits AND buys) / nullif(count(*) FILTER (WHERE visits), 0) AS conversion
 FROM a GROUP BY log_date
 """
+
+
+# Levels of the subtotals, with the columns each groups by.
+SUBTOTALS = {"province_day": ["create_date", "region_name", "province_id"],
+             "region_day": ["create_date", "region_name"], "day": ["create_date"],
+             "province": ["region_name", "province_id"], "region": ["region_name"], "total": []}
+
+
+def revenue_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders and amounts by province, region and day, with every subtotal and the grand total.
+
+    Orders are counted once per day and province; all levels add up those rows.
+    """
+    provinces = read_table(spark, data_dir, "provinces").select(
+        F.col("province_id").cast("string").alias("pid"), "region_name")
+    per = (orders(spark, data_dir, ["province_id"]).groupBy("create_date", "province_id")
+           .agg(F.count(F.lit(1)).alias("n"), F.sum("total_amount").alias("total")))
+    # the province list is fixed (one row per province), so broadcasting is safe
+    per = per.join(F.broadcast(provinces), per["province_id"] == provinces["pid"], "left")
+    columns = ["create_date", "region_name", "province_id"]
+    grouped = (per.groupingSets([[F.col(c) for c in keys] for keys in SUBTOTALS.values()], *columns)
+               .agg(F.grouping_id(*columns).alias("level_id"), F.sum("n").alias("orders"),
+                    F.coalesce(F.sum("total").cast("double"), F.lit(0.0)).alias("amount")))
+    # grouping_id has a bit for every column that a level does not group by
+    level = F.create_map(*[F.lit(x) for name, keys in SUBTOTALS.items() for x in (
+        sum((c not in keys) << (2 - i) for i, c in enumerate(columns)), name)])
+    return (grouped.where("orders > 0")
+            .select(level[F.col("level_id").cast("int")].alias("level"), *columns, "orders", "amount"))
+
+
+REVENUE_SUBTOTALS_SQL = ORDERS_SQL + """,
+r AS (SELECT o.create_date, o.province_id, p.region_name, o.amount
+      FROM o LEFT JOIN provinces p ON CAST(p.province_id AS VARCHAR) = o.province_id)
+""" + " UNION ALL ".join(
+    f"SELECT '{name}' AS level, " + ", ".join(c if c in keys else f"NULL AS {c}" for c in (
+        "create_date", "region_name", "province_id"))
+    + ", count(*) AS orders, coalesce(CAST(sum(amount) AS DOUBLE), 0) AS amount FROM r"
+    + (f" GROUP BY {', '.join(keys)}" if keys else " HAVING count(*) > 0")
+    for name, keys in SUBTOTALS.items())
