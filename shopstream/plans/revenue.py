@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from shopstream.functions.columns import amount_text_to_decimal, ts_utc_date, whole_number
 from shopstream.operators.entities import accepted_orders, order_lines
-from shopstream.sources import read_table
+from shopstream.session import fresh_dir, job_root
+from shopstream.sources import read_table, table_path
 
 
 def orders(spark: SparkSession, data_dir: str, fields: list[str] | None = None,
@@ -254,8 +255,37 @@ def order_amount_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_basket_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per accepted order: lines, units and line amount against the stated total."""
-    o = orders(spark, data_dir, [])
-    lines = order_lines(read_table(spark, data_dir, "order_detail_feed"), ["order_price", "sku_num"])
+    return basket_summary(
+        orders(spark, data_dir, []),
+        order_lines(read_table(spark, data_dir, "order_detail_feed"), ["order_price", "sku_num"]))
+
+
+def tables_by_order(spark: SparkSession, data_dir: str, buckets: int = 64) -> tuple[DataFrame, DataFrame]:
+    """Accepted orders and their lines as tables in equal buckets of the order id.
+
+    Any join or grouping by order on them needs no shuffle, so many reports can
+    share the one made here.  About 100 MB to 1 GB a bucket suits large inputs.
+    """
+    folder = fresh_dir(job_root(spark, "tables_by_order", *[
+        table_path(data_dir, t) for t in ("order_feed", "order_detail_feed")]))
+    rows = {"orders": (accepted_orders(read_table(spark, data_dir, "order_feed")), "id"),
+            "order_lines": (order_lines(read_table(spark, data_dir, "order_detail_feed")), "order_id")}
+    tables = []
+    for name, (df, key) in rows.items():
+        table = f"{name}_{folder.rpartition('-')[2]}"
+        (df.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
+         .option("path", f"{folder}/{name}").saveAsTable(table))
+        tables.append(spark.table(table))
+    return tables[0], tables[1]
+
+
+def stored_basket_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The basket summary from tables stored by order."""
+    return basket_summary(*tables_by_order(spark, data_dir))
+
+
+def basket_summary(o: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per order of ``o``: lines, units and line amount against the stated total."""
     num = whole_number("sku_num")
     price = amount_text_to_decimal("order_price")
     per_order = (lines.groupBy("order_id")
