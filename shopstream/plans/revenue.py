@@ -231,26 +231,35 @@ def approx_order_amount_quantiles(spark: SparkSession, data_dir: str,
                       F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99"))
 
 
-def order_amount_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Next-day hourly order amounts: each hour's mean over all days of the history.
-
-    The history runs from the first to the last creation date; a day without
-    orders in an hour counts as 0 for that hour.  The 24 hour rows come from one
-    small scaffold so hours without any history still show.
+def order_amount_forecast(spark: SparkSession, data_dir: str, before: str | None = None,
+                          doubt_weeks: float = 8.0) -> DataFrame:
+    """Order amount expected in each hour of the day after the last one with orders (before ``before``).
+
+    Single large orders say little about an hour, so an hour's forecast is its mean
+    number of orders times the mean amount of all orders.  The weekday's share of
+    orders scales it, drawn towards an ordinary day as if ``doubt_weeks`` more weeks had
+    been ordinary.  A day without orders in an hour counts as 0 for that hour.
     """
     o = orders(spark, data_dir, [])
-    per_hour = o.groupBy("create_hour").agg(_sum0().alias("amount"), F.min("create_date").alias("first"),
-                                            F.max("create_date").alias("last"))
-    hours = spark.range(24).select(F.lpad(F.col("id").cast("string"), 2, "0").alias("create_hour"),
-                                   F.lit(0.0).alias("amount"), F.lit(None).cast("date").alias("first"),
-                                   F.lit(None).cast("date").alias("last"))
-    total = per_hour.unionByName(hours).groupBy("create_hour").agg(
-        F.sum("amount").alias("amount"), F.min("first").alias("first"), F.max("last").alias("last"))
-    span = Window.partitionBy()                       # 24 rows
-    days = F.date_diff(F.max("last").over(span), F.min("first").over(span)) + 1
-    return total.select(F.date_add(F.max("last").over(span), 1).alias("forecast_date"), "create_hour",
-                        (F.col("amount") / days).alias("forecast_amount"),
-                        days.alias("history_days"))
+    if before is not None:
+        o = o.where(F.col("create_date") < F.lit(before).cast("date"))
+    # at most 24 rows a day from here on
+    cells = o.groupBy("create_date", "create_hour").agg(F.count(F.lit(1)).alias("n"), _sum0().alias("amount"))
+    span = cells.agg(F.date_add(F.max("create_date"), 1).alias("forecast_date"),
+                     (F.date_diff(F.max("create_date"), F.min("create_date")) + 1).alias("history_days"),
+                     F.sum("n").alias("orders"), (F.sum("amount") / F.sum("n")).alias("mean_amount"))
+    same = F.date_diff("forecast_date", "create_date") % 7 == 0
+    weekday = (cells.join(F.broadcast(span)).groupBy("forecast_date", "history_days", "orders", "mean_amount")
+               .agg(F.sum(F.when(same, F.col("n")).otherwise(0)).alias("same_orders")))
+    daily = F.col("orders") / F.col("history_days")
+    factor = ((F.col("same_orders") + doubt_weeks * daily)
+              / ((F.floor(F.col("history_days") / 7) + doubt_weeks) * daily))
+    hours = spark.range(24).select(F.lpad(F.col("id").cast("string"), 2, "0").alias("create_hour"))
+    per_hour = cells.groupBy("create_hour").agg(F.sum("n").alias("n"))
+    return (hours.join(per_hour, "create_hour", "left").join(F.broadcast(weekday), how="left")
+            .select("forecast_date", "create_hour",
+                    (F.coalesce("n", F.lit(0)) / F.col("history_days") * F.col("mean_amount") * factor)
+                    .cast("double").alias("forecast_amount"), "history_days"))
 
 
 def order_basket_summary(spark: SparkSession, data_dir: str) -> DataFrame:

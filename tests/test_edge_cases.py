@@ -255,18 +255,18 @@ def test_latest_user_version_wins(spark):
     assert got == {"7": "2", "8": "3"}
 
 
-def test_keyed_store_compaction_keeps_the_table(spark, scratch):
+def test_keyed_store_merged_copy_keeps_the_table(spark, scratch):
     import uuid
 
     from pyspark.sql import types as T
     schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType()),
                            T.StructField("day", T.DateType())])
-    store = KeyedStore(f"{scratch}/compact-{uuid.uuid4().hex}", schema, ["k"], ["v"], keep="min",
+    store = KeyedStore(f"{scratch}/store-{uuid.uuid4().hex}", schema, ["k"], ["v"], keep="min",
                        partition_by="day")
     d1, d2 = dt.date(2024, 3, 1), dt.date(2024, 3, 2)
     store.write(spark.createDataFrame([("a", 5, d1), ("b", 3, d1)], schema), 0)
-    store.write(spark.createDataFrame([("a", 2, d1)], schema), 1, compact_every=1)
-    assert store.latest_snapshot(spark)[0] == 1
+    store.write(spark.createDataFrame([("a", 2, d1)], schema), 1)
+    store = store.merged_copy(spark, f"{scratch}/merged-{uuid.uuid4().hex}")
     store.write(spark.createDataFrame([("a", 4, d1), ("c", 1, d2)], schema), 2)
     store.write(spark.createDataFrame([("a", 4, d1), ("c", 1, d2)], schema), 2)   # retried
     got = sorted(_rows(store.read(spark)))

@@ -110,3 +110,25 @@ def test_forecast_beats_zero_on_the_held_out_day(spark, sf_mid, scratch):
     err = sum(abs(fc[h] - actual.get(h, 0.0)) for h in fc)
     zero_err = sum(abs(v) for v in actual.values())
     assert err < zero_err
+
+
+def test_forecast_beats_each_hours_mean(spark, data_root):
+    """Squared error over the last seven days, each forecast from the days before it."""
+    import datetime as dt
+    import os
+
+    folder = os.path.join(data_root, "sf0.1")
+    amounts = {(r["create_date"], int(r["create_hour"])): float(r["a"] or 0) for r in orders(spark, folder)
+               .groupBy("create_date", "create_hour").agg(F.sum("total_amount").alias("a")).collect()}
+    first, last = min(d for d, _ in amounts), max(d for d, _ in amounts)
+    ours = plain = 0.0
+    for back in range(7):
+        day = last - dt.timedelta(days=back)
+        for r in order_amount_forecast(spark, folder, before=str(day)).collect():
+            hour, past = int(r["create_hour"]), (day - first).days
+            assert r["forecast_date"] == day and r["history_days"] == past
+            actual = amounts.get((day, hour), 0.0)
+            mean = sum(amounts.get((first + dt.timedelta(days=i), hour), 0.0) for i in range(past)) / past
+            ours += (r["forecast_amount"] - actual) ** 2
+            plain += (mean - actual) ** 2
+    assert ours < plain
