@@ -9,10 +9,11 @@ is found by the Viterbi algorithm, so a block's neighbours count as well.
 The model is trained on labelled pages.  ``markup_labels`` labels pages whose
 author marked the article with its own element; the fitted weights then judge
 every page.  Training takes a bounded sample of pages, chosen by a hash of
-their ids; decoding takes all pages whole.
+their ids; decoding takes all pages whole.  Half of the sample hides that element
+from the model, which so learns to find the text of pages without it.
 
 Odd input: null or empty html gives an empty text; unclosed and stray tags are
-tolerated; repeated pages are decoded one by one; without labelled pages the
+tolerated; repeated pages are decoded one by one; pages with a null id are decoded but not trained on; without labelled pages the
 markup rule itself decides.
 """
 
@@ -20,6 +21,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -47,18 +49,74 @@ _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'
 
 
 class Block(NamedTuple):
-    """A leaf block: its text, ancestors (tags and names) and characters inside links."""
+    """A leaf block: its text, nearest block element, ancestors (tags and names) and characters inside links."""
 
     text: str
-    tags: tuple[str, ...]
+    parent: str
+    tags: frozenset[str]
     names: frozenset[str]
     linked: int
 
 
+class Ancestors:
+    """The open elements, with what is asked about them kept up to date, however deep they lie."""
+
+    def __init__(self):
+        self.stack: list[tuple[str, frozenset[str]]] = []
+        self.places: dict[str, list[int]] = {}      # where each open tag stands, outermost first
+        self.outer: list[int] = []                  # where block elements stand
+        self.names: Counter[str] = Counter()
+        self.seen: tuple[str, frozenset[str], frozenset[str]] | None = None
+
+    def open(self, tag: str, names: frozenset[str]) -> None:
+        self.places.setdefault(tag, []).append(len(self.stack))
+        if tag not in INLINE:
+            self.outer.append(len(self.stack))
+            self.seen = None
+        if names:
+            self.names.update(names)
+            self.seen = None
+        self.stack.append((tag, names))
+
+    def close_from(self, depth: int) -> None:
+        """Close the element at ``depth`` and all inside it."""
+        while len(self.stack) > depth:
+            tag, names = self.stack.pop()
+            self.places[tag].pop()
+            if not self.places[tag]:
+                del self.places[tag]
+            if tag not in INLINE:
+                self.outer.pop()
+            for name in names:
+                self.names[name] -= 1
+                if not self.names[name]:
+                    del self.names[name]
+        self.seen = None
+
+    def close(self, tag: str) -> None:
+        """Close the innermost ``tag``; an inline one only if no block element was opened inside it."""
+        if tag in self.places:
+            depth = self.places[tag][-1]
+            if tag not in INLINE or not self.outer or self.outer[-1] < depth:
+                self.close_from(depth)
+
+    def close_sibling(self, tag: str) -> None:
+        """Close the nearest block element if it is another ``tag``."""
+        if self.outer and self.stack[self.outer[-1]][0] == tag:
+            self.close_from(self.outer[-1])
+
+    def described(self) -> tuple[str, frozenset[str], frozenset[str]]:
+        """The nearest block element, all block elements' tags and all names."""
+        if self.seen is None:
+            self.seen = (self.stack[self.outer[-1]][0] if self.outer else "",
+                         frozenset(t for t in self.places if t not in INLINE), frozenset(self.names))
+        return self.seen
+
+
 def leaf_blocks(page: str) -> list[Block]:
     """Leaf blocks of a page in page order, without hidden elements."""
     blocks: list[Block] = []
-    stack: list[tuple[str, frozenset[str]]] = []
+    around = Ancestors()
     parts: list[str] = []
     linked = 0
 
@@ -66,8 +124,7 @@ def leaf_blocks(page: str) -> list[Block]:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            blocks.append(Block(text, tuple(t for t, _ in stack if t not in INLINE),
-                                frozenset().union(*(n for _, n in stack)), linked))
+            blocks.append(Block(text, *around.described(), linked))
         parts.clear()
         linked = 0
 
@@ -75,7 +132,7 @@ def leaf_blocks(page: str) -> list[Block]:
     while m := _TAG.search(page, at):
         if m.start() > at:
             parts.append(page[at:m.start()])
-            if any(t == "a" for t, _ in stack):
+            if "a" in around.places:
                 linked += m.start() - at
         at = m.end()
         tag = (m[2] or "").lower()
@@ -86,42 +143,38 @@ def leaf_blocks(page: str) -> list[Block]:
         elif tag == "br":
             parts.append(" ")
         if m[1]:
-            depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), None)
-            if depth is not None and not (tag in INLINE and any(
-                    t not in INLINE for t, _ in stack[depth:])):
-                del stack[depth:]
+            around.close(tag)
         elif tag in HIDDEN:
             end = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I).search(page, at)
             at = end.end() if end else len(page)
         elif tag not in VOID:
             if tag in CLOSED_BY_SIBLING:
-                for i in range(len(stack) - 1, -1, -1):
-                    if stack[i][0] == tag:
-                        del stack[i:]
-                        break
-                    if stack[i][0] not in INLINE:
-                        break
-            names = {w for found in _NAMES.findall(m[3]) for w in
-                     re.split(r"[^a-z]+", "".join(found).lower()) if w} if m[3] else ()
-            stack.append((tag, frozenset(names)))
+                around.close_sibling(tag)
+            around.open(tag, frozenset(w for found in _NAMES.findall(m[3]) for w in
+                                       re.split(r"[^a-z]+", "".join(found).lower()) if w)
+                        if m[3] else frozenset())
     parts.append(page[at:])
     close_block()
     return blocks
 
 
+# Features that give away the element that marks an article.
+MARKS = frozenset(f"{place} {tag}" for place in ("in", "parent") for tag in ("article", "main"))
+
+
 def markup_labels(blocks: list[Block]) -> list[int] | None:
     """1 for blocks of the page's marked article, 0 for others; null where none is marked."""
     if not any("article" in b.tags or "main" in b.tags for b in blocks):
         return None
-    return [int(("article" in b.tags or "main" in b.tags) and not BOILERPLATE & set(b.tags)
+    return [int(("article" in b.tags or "main" in b.tags) and not BOILERPLATE & b.tags
                 and not BOILERPLATE_NAMES & b.names) for b in blocks]
 
 
 def features(block: Block) -> list[str]:
     """Ancestor and text features of a block."""
     words, n = block.text.count(" ") + 1, len(block.text)
-    return ["bias", f"parent {block.tags[-1] if block.tags else ''}",
-            *(f"in {t}" for t in set(block.tags)), *(f"named {w}" for w in block.names),
+    return ["bias", f"parent {block.parent}",
+            *(f"in {t}" for t in block.tags), *(f"named {w}" for w in block.names),
             *(["boilerplate name"] if BOILERPLATE_NAMES & block.names else []),
             f"words {min(words.bit_length(), 8)}", f"links {4 * block.linked // max(n, 1)}",
             f"sentence {block.text[-1] in '.!?'}", f"copyright {'©' in block.text}"]
@@ -184,14 +237,18 @@ class BlockModel:
 
 def train(pages: DataFrame, max_pages: int = 500, max_chars: int = 100_000) -> BlockModel | None:
     """Fit the model to at most ``max_pages`` labelled pages of at most ``max_chars`` characters."""
-    sample = (pages.where(F.length("html") <= max_chars)
-              .orderBy(F.xxhash64("page_id"), "page_id").select("html").limit(max_pages))
+    short = pages.where(F.length("html") <= max_chars)
+    # at most max_pages ids; only their pages leave the scan
+    chosen = short.groupBy("page_id").agg(F.xxhash64("page_id").alias("place")).orderBy("place", "page_id").limit(max_pages)
+    sample = short.join(F.broadcast(chosen), "page_id").groupBy("place", "page_id").agg(F.min("html").alias("html"))
     labelled = []
-    for row in sample.toLocalIterator():
+    for row in sorted(sample.collect(), key=lambda r: (r["place"], r["page_id"])):
         blocks = leaf_blocks(row["html"])
         labels = markup_labels(blocks)
         if labels is not None:
-            labelled.append(([features(b) for b in blocks], labels))
+            # every other page hides the mark, so that pages without it are judged well too
+            hidden = MARKS if len(labelled) % 2 else set()
+            labelled.append(([[f for f in features(b) if f not in hidden] for b in blocks], labels))
     return BlockModel().fit(labelled) if labelled else None
 
 

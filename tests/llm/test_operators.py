@@ -316,6 +316,20 @@ def test_main_text_on_held_out_pages(spark):
         assert got[i] == f"Title {i}\n\nFirst & second line.\n\n{' '.join(_prose(i, 30).split())}"
     assert got[90] == got[91] == ""
 
+    # pages that mark no article, repeated and null ids, a clashing column, and an empty table
+    unmarked = spark.createDataFrame([(i, "u", page(i).replace("article>", "div>"), "x") for i in (50, 50, None)],
+                                     "page_id bigint, url string, html string, text string")
+    texts = [r["text"] for r in main_text.extract(unmarked, model).collect()]
+    assert sorted(texts) == sorted([got[50], got[50], *(r["text"] for r in main_text.extract(
+        unmarked.where("page_id IS NULL"), model).collect())])
+    assert all(t.startswith("Title") and "Reader" not in t and "Home" not in t for t in texts)
+    assert main_text.train(pages.where("false")) is None and main_text.extract(pages.where("false"), None).isEmpty()
+
+
+def test_deeply_nested_page():
+    blocks = main_text.leaf_blocks("<div class=story><b>x</i>" * 30_000 + "</div>y")
+    assert len(blocks) == 30_001 and blocks[-1].names == {"story"} and blocks[-1].tags == {"div"}
+
 
 def test_digests_name_spans_by_kind(spark, scratch):
     folder = f"{scratch}/{uuid.uuid4().hex}"
