@@ -21,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopstream.session import tasks_for
+
 COUPON = "coupon"
 CLICK = "clickItem"
 PANES_PER_BUCKET = 17_280  # 5-second panes in a UTC day: the sweep's unit of work
@@ -36,14 +38,14 @@ def with_panes(actions: DataFrame, slide_s: int = 5) -> DataFrame:
             .withColumn("pane", F.floor(F.col("ts") / (slide_s * 1000))))
 
 
-def claims_of(rows: DataFrame) -> DataFrame:
+def claims_of(rows: DataFrame, tasks: int) -> DataFrame:
     """Distinct (mid, pane, uid) of coupon actions; a missing uid is a value of its own."""
-    return rows.where(_is(COUPON)).select("mid", "pane", "uid").distinct()
+    return rows.where(_is(COUPON)).select("mid", "pane", "uid").repartition(tasks, "mid", "uid").distinct()
 
 
-def clicks_of(rows: DataFrame) -> DataFrame:
+def clicks_of(rows: DataFrame, tasks: int) -> DataFrame:
     """Distinct (mid, pane) holding an item click."""
-    return rows.where(_is(CLICK)).select("mid", "pane").distinct()
+    return rows.where(_is(CLICK)).select("mid", "pane").repartition(tasks, "mid").distinct()
 
 
 def _covered_starts(rows: DataFrame, keys: list[str], per_window: int) -> DataFrame:
@@ -79,21 +81,22 @@ def _markers(intervals: DataFrame, counter: str) -> DataFrame:
     return marker(lo, 1).unionByName(marker(hi + 1, -1))
 
 
-def candidate_runs(claims: DataFrame, clicks: DataFrame, window_s: int = 300,
+def candidate_runs(claims: DataFrame, clicks: DataFrame, tasks: int, window_s: int = 300,
                    slide_s: int = 5, min_accounts: int = 3,
                    changed: DataFrame | None = None) -> DataFrame:
     """Runs of window starts with enough accounts: (mid, first, last, accounts, clicked).
 
     ``claims`` are distinct (mid, pane, uid) coupon claims, ``clicks``
     distinct (mid, pane) clicks.  With ``changed`` (mid, pane), only starts
-    whose window holds a changed pane are returned.
+    whose window holds a changed pane are returned.  The sweep is dealt to
+    ``tasks`` tasks.
     """
     per_window = window_s // slide_s
     markers = (_markers(_covered_starts(claims, ["uid"], per_window), "acc")
                .unionByName(_markers(_covered_starts(clicks, [], per_window), "clk")))
     if changed is not None:
         markers = markers.unionByName(_markers(_covered_starts(changed, [], per_window), "chg"))
-    points = (markers.repartition("mid", "bucket")
+    points = (markers.repartition(tasks, "mid", "bucket")
               .groupBy("mid", "bucket", "pos")
               .agg(F.sum("acc").alias("acc"), F.sum("clk").alias("clk"), F.sum("chg").alias("chg")))
     w = Window.partitionBy("mid", "bucket").orderBy("pos")
@@ -122,7 +125,7 @@ def _sorted_distinct(arr: Column) -> Column:
     return F.sort_array(F.array_distinct(arr))
 
 
-def windows_with_content(runs: DataFrame, rows: DataFrame, window_s: int = 300,
+def windows_with_content(runs: DataFrame, rows: DataFrame, tasks: int, window_s: int = 300,
                          slide_s: int = 5) -> DataFrame:
     """Expand runs (mid, first, last, accounts) into windows with their content.
 
@@ -146,7 +149,7 @@ def windows_with_content(runs: DataFrame, rows: DataFrame, window_s: int = 300,
                                        F.floor((F.col("last") + per_window - 1) / per_window))))
     cells = rows.select("mid", "pane", F.floor(F.col("pane") / per_window).alias("bucket"),
                         F.struct("pane", "ts", "evid", "msg_id", "uid", "itemid",
-                                 _is(COUPON).alias("coupon")).alias("cell"))
+                                 _is(COUPON).alias("coupon")).alias("cell")).repartition(tasks, "mid", "bucket")
     gathered = (spans.join(cells, ["mid", "bucket"])
                 .where(F.col("pane").between(F.col("first"), F.col("last") + (per_window - 1)))
                 .groupBy("mid", "first", "last", "accounts")
@@ -178,8 +181,9 @@ def alert_windows(actions: DataFrame, window_s: int = 300, slide_s: int = 5,
     item_ids, events.
     """
     rows = with_panes(actions, slide_s)
-    runs = candidate_runs(claims_of(rows), clicks_of(rows), window_s, slide_s, min_accounts)
-    return windows_with_content(runs.where(~F.col("clicked")), rows, window_s, slide_s)
+    tasks = tasks_for(actions.sparkSession, actions.count())
+    runs = candidate_runs(claims_of(rows, tasks), clicks_of(rows, tasks), tasks, window_s, slide_s, min_accounts)
+    return windows_with_content(runs.where(~F.col("clicked")), rows, tasks, window_s, slide_s)
 
 
 def latest_per_minute(windows: DataFrame, window_s: int = 300, slide_s: int = 5) -> DataFrame:
@@ -209,9 +213,10 @@ def coupon_alerts(actions: DataFrame, window_s: int = 300, slide_s: int = 5,
                   min_accounts: int = 3) -> DataFrame:
     """The throttled alerts straight from actions: content only for the kept windows."""
     rows = with_panes(actions, slide_s)
-    runs = candidate_runs(claims_of(rows), clicks_of(rows), window_s, slide_s, min_accounts)
+    tasks = tasks_for(actions.sparkSession, actions.count())
+    runs = candidate_runs(claims_of(rows, tasks), clicks_of(rows, tasks), tasks, window_s, slide_s, min_accounts)
     kept = latest_per_minute(runs_to_windows(runs.where(~F.col("clicked"))), window_s, slide_s)
-    return throttle_alerts(windows_with_content(kept, rows, window_s, slide_s))
+    return throttle_alerts(windows_with_content(kept, rows, tasks, window_s, slide_s))
 
 
 def withdrawn_alerts(actions: DataFrame, window_s: int = 300, slide_s: int = 5,
