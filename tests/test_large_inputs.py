@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import contextlib
 import io
+import uuid
 
 import pytest
 
 from shopstream import session
 from shopstream.plans import behaviour
+from shopstream.streaming import loads
 
 
 def _plan(df) -> str:
@@ -26,3 +28,10 @@ def many_tasks(monkeypatch):
 def test_alert_windows_deal_their_rows_by_number(spark, sf_small, many_tasks):
     n = -(-spark.read.parquet(f"{sf_small}/action_feed.parquet").where("mid IS NOT NULL").count() // 100)
     assert f", {n}), REPARTITION_BY_NUM" in _plan(behaviour.alert_windows(spark, sf_small))
+
+
+def test_stored_alerts_deal_their_rows_by_number(spark, sf_small, scratch, many_tasks):
+    root = f"{scratch}/{uuid.uuid4().hex}"
+    plan = _plan(loads.coupon_alert_load(spark, sf_small, root))
+    n = -(-spark.read.parquet(f"{root}/actions").count() // 100)
+    assert f", {n}), REPARTITION_BY_NUM" in plan
