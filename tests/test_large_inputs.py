@@ -9,7 +9,7 @@ import uuid
 import pytest
 
 from shopstream import session
-from shopstream.plans import behaviour
+from shopstream.plans import behaviour, recommend
 from shopstream.streaming import loads
 
 
@@ -35,3 +35,7 @@ def test_stored_alerts_deal_their_rows_by_number(spark, sf_small, scratch, many_
     plan = _plan(loads.coupon_alert_load(spark, sf_small, root))
     n = -(-spark.read.parquet(f"{root}/actions").count() // 100)
     assert f", {n}), REPARTITION_BY_NUM" in plan
+
+
+def test_recommendations_deal_their_candidates_by_number(spark, sf_small, many_tasks):
+    assert "REPARTITION_BY_NUM" in _plan(recommend.item_recommendations(spark, sf_small))
