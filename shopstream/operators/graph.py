@@ -72,7 +72,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     node, and the node it currently points to, takes the smallest label
     across its edges, then each label is replaced by its label's own label,
     so long chains shrink by about half a round.  Runs until no label
-    changes; each round is stored, so a lost executor rereads it.
+    changes; each round is stored, so a lost executor rereads it.  Joins merge
+    sorted rows: broadcasts would pass the labels through the driver every round.
     """
     src, dst = edges.columns
     edges = stored(edges.select(F.col(src).alias("u"), F.col(dst).alias("v"))
@@ -81,7 +82,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
                                  F.least("u", "v").alias("component"))
                     .groupBy("node").agg(F.min("component").alias("component")), "graph")
     while True:
-        ends = (edges.join(labels.toDF("u", "lu"), "u").join(labels.toDF("v", "lv"), "v")
+        ends = (edges.join(labels.toDF("u", "lu").hint("merge"), "u")
+                .join(labels.toDF("v", "lv").hint("merge"), "v")
                 .where(F.col("lu") != F.col("lv")))
         hooked = ends.select(F.explode(F.array("u", "v", "lu", "lv")).alias("node"),
                              F.least("lu", "lv").alias("component"))
@@ -89,8 +91,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
                  .agg(F.min("component").alias("component")))
         lower = stored(lower, "graph")
         jumped = (lower.toDF("node", "via")
-                  .join(lower.toDF("via", "component"), "via").select("node", "component"))
-        changed = jumped.join(labels.toDF("node", "old"), "node")
+                  .join(lower.toDF("via", "component").hint("merge"), "via").select("node", "component"))
+        changed = jumped.join(labels.toDF("node", "old").hint("merge"), "node")
         new = stored(changed.select("node", "component",
                                     (F.col("component") != F.col("old")).alias("moved")), "graph")
         labels = new.select("node", "component")

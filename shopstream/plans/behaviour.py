@@ -225,12 +225,12 @@ def account_device_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     links = claims.select("mid", "uid").distinct()
     rings = bipartite_components(links, "mid", "uid")          # mid, ring_id
     per_device = claims.groupBy("mid").agg(F.count(F.lit(1)).alias("claims"))
-    ring_accounts = (links.join(rings, "mid").select("ring_id", "uid").distinct()
+    ring_accounts = (links.join(rings.hint("merge"), "mid").select("ring_id", "uid").distinct()
                      .groupBy("ring_id").agg(F.count(F.lit(1)).alias("ring_accounts")))
-    ring_sizes = (rings.join(per_device, "mid").groupBy("ring_id")
+    ring_sizes = (rings.join(per_device.hint("merge"), "mid").groupBy("ring_id")
                   .agg(F.count(F.lit(1)).alias("ring_devices"),
                        F.sum("claims").alias("coupon_claims")))
-    return (rings.join(ring_sizes, "ring_id").join(ring_accounts, "ring_id")
+    return (rings.join(ring_sizes.hint("merge"), "ring_id").join(ring_accounts.hint("merge"), "ring_id")
             .select("mid", "ring_id", "ring_devices", "ring_accounts", "coupon_claims"))
 
 

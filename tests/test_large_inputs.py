@@ -43,3 +43,7 @@ def test_recommendations_deal_their_candidates_by_number(spark, sf_small, many_t
 
 def test_clusters_read_the_feeds_once(spark, sf_small):
     assert "_feed.parquet" not in _plan(models.device_behavior_clusters(spark, sf_small))
+
+
+def test_rings_pass_nothing_through_the_driver(spark, sf_small):
+    assert "Broadcast" not in _plan(behaviour.account_device_rings(spark, sf_small))
