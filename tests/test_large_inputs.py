@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import contextlib
+import glob
 import io
 import uuid
 
@@ -47,3 +48,13 @@ def test_clusters_read_the_feeds_once(spark, sf_small):
 
 def test_rings_pass_nothing_through_the_driver(spark, sf_small):
     assert "Broadcast" not in _plan(behaviour.account_device_rings(spark, sf_small))
+
+
+def test_an_hour_of_messages_is_one_file(spark, sf_small, scratch):
+    folder, root = (f"{scratch}/{uuid.uuid4().hex}" for _ in range(2))
+    for feed in ("order_feed", "order_detail_feed", "user_feed"):
+        spark.read.parquet(f"{sf_small}/{feed}.parquet").repartition(6).write.parquet(f"{folder}/{feed}.parquet")
+    loads.sale_index_load(spark, folder, root)
+    for name in ("order-messages", "lines"):
+        hours = glob.glob(f"{root}/{name}/*/*/hour=*")
+        assert hours and all(len(glob.glob(f"{h}/*.parquet")) == 1 for h in hours)
