@@ -40,6 +40,7 @@ INDEX_ENTRY = np.dtype([("doc_id", "<i8"), ("null_id", "<i8"), ("offset", "<i8")
 _CASTAGNOLI = 0x82F63B78  # reflected CRC-32C polynomial
 FILE_BYTES = 256 << 20    # most text that goes into one file, about
 FIRST = "\ufdd0"          # marks a text's first word; not a character of any text
+PART_CHARS = 1 << 20      # text cut into words at a time, about
 _LANE = 2048              # 16-bit units checked side by side
 
 
@@ -114,8 +115,19 @@ class WordEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of each text as little-endian integers."""
-        # a text's first word has no blank before it, so it is kept under a name of its own
-        cut = [[FIRST + first, *words] for first, *words in (t.split(" ") for t in texts)]
+        found, first, size = [], 0, 0
+        for i, text in enumerate(texts):
+            size += len(text)
+            # words take ten times their text's memory, so only some texts are cut into words at a time
+            if size >= PART_CHARS or i == len(texts) - 1:
+                found += self._encode_part(texts[first:i + 1])
+                first, size = i + 1, 0
+        return found
+
+    def _encode_part(self, texts: list[str]) -> list[bytes]:
+        cut = [t.split(" ") for t in texts]
+        for words in cut:  # a text's first word has no blank before it, so it is kept under a name of its own
+            words[0] = FIRST + words[0]
         needed = set().union(*cut)
         new = needed - self.seen.keys()
         if len(self.seen) + len(new) > self.remembered:
@@ -127,11 +139,16 @@ class WordEncoder:
         plain = list(new - whole)
         self.seen |= dict(zip(plain, self._encode(
             [w[1:] if w[0] == FIRST else " " + w for w in plain]))) | dict.fromkeys(whole)
-        found = [list(map(self.seen.__getitem__, words)) for words in cut]
-        odd = [i for i, ids in enumerate(found) if None in ids]
+        found, odd = [], []
+        for i, words in enumerate(cut):
+            try:
+                found.append(b"".join(map(self.seen.__getitem__, words)))
+            except TypeError:  # a word without ids of its own: the text is encoded as a whole
+                found.append(b"")
+                odd.append(i)
         for i, ids in zip(odd, self._encode([texts[i] for i in odd])):
-            found[i] = [ids]
-        return [b"".join(ids) for ids in found]
+            found[i] = ids
+        return found
 
 
 def write_token_records(documents: DataFrame, tokenizer_path: str, folder: str,

@@ -241,6 +241,19 @@ def test_token_records_round_trip(documents, texts, scratch, nothing):
     assert token_records.read_token_records(empty).isEmpty()
 
 
+def test_token_records_cut_few_texts_into_words_at_a_time():
+    import tracemalloc
+
+    encoder = token_records.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    texts = ["some words " * 100] * 5000
+    tracemalloc.start()
+    try:
+        encoder.encode(texts)
+        assert tracemalloc.get_traced_memory()[1] < 40 << 20
+    finally:
+        tracemalloc.stop()
+
+
 def test_checksums_of_any_length():
     def plain(data):
         crc = 0xFFFFFFFF
