@@ -12,7 +12,7 @@ Documents are dealt to files by ranges of doc_id and sorted within a file, so
 the files, read in order, hold the corpus in ascending doc_id order.  A task
 writes its file under a name of its own attempt and reports it; files of
 failed attempts are never listed.  The tokenizer never joins a blank with what
-is before it, so words are encoded one by one and a worker remembers their ids.
+is before it, so a worker encodes each different word once and remembers its ids.
 
 Odd input: a null or empty text gives a record with the end id alone; a null
 doc_id sorts first; repeated rows give a record each; an empty table gives no
@@ -21,6 +21,7 @@ record.
 
 from __future__ import annotations
 
+import json
 import os
 import uuid
 import zlib
@@ -28,6 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,8 +41,12 @@ INDEX_ENTRY = np.dtype([("doc_id", "<i8"), ("null_id", "<i8"), ("offset", "<i8")
 
 _CASTAGNOLI = 0x82F63B78  # reflected CRC-32C polynomial
 FILE_BYTES = 256 << 20    # most text that goes into one file, about
-FIRST = "\ufdd0"          # marks a text's first word; not a character of any text
+FIRST = "\ufdd0"          # marks a word without a blank before it, as a text's first
+# GPT-2's rule also parts a letter from a sign, and a single line break from both sides: fewer different words
+CUTS = ((r"(\p{L})([!-&(-/:-@\[-`{-~])", rf"\1 {FIRST}\2"),
+        (r"([\p{L}\p{N}!-~])\n([\p{L}\p{N}!-~])", f"\\1 {FIRST}\n {FIRST}\\2"))
 PART_CHARS = 1 << 20      # text cut into words at a time, about
+JOINED = 500              # words encoded as one text
 _LANE = 2048              # 16-bit units checked side by side
 
 
@@ -104,8 +110,14 @@ class WordEncoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
-        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.apart = [FIRST, *(t.content for t in self.tokenizer.get_added_tokens_decoder().values())]
+        with open(tokenizer_path, encoding="utf-8") as f:
+            rule = json.load(f).get("pre_tokenizer") or {}
+        self.finer = rule.get("type") == "ByteLevel" and rule.get("use_regex", True)
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        vocabulary = self.tokenizer.get_vocab()
+        self.blank = np.zeros(max(vocabulary.values(), default=0) + 1, bool)  # ids that start with a blank
+        self.blank[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True
         self.seen: dict[str, bytes] = {}
         self.remembered = remembered
 
@@ -113,41 +125,78 @@ class WordEncoder:
         return [np.array(e.ids, self.kind).tobytes() for e in
                 self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Token ids of each word after a blank; words have no blanks inside or at their ends.
+
+        Many words are encoded as one text, as a call and a result for each take
+        longer than the encoding.  A word's ids start where a token has a blank.
+        """
+        found = []
+        for at in range(0, len(words), JOINED):
+            part = [" " + w for w in words[at:at + JOINED]]
+            ids = np.array(self.tokenizer.encode_batch_fast(
+                ["".join(part)], add_special_tokens=False)[0].ids, self.kind)
+            starts = np.flatnonzero(self.blank[ids])
+            if len(starts) == len(part):
+                data = ids.tobytes()
+                ends = [*(starts * self.kind.itemsize).tolist(), len(data)]
+                found += [data[a:b] for a, b in zip(ends, ends[1:])]
+            else:  # the tokenizer changes or drops blanks
+                found += self._encode(part)
+        return found
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of each text as little-endian integers."""
         found, first, size = [], 0, 0
         for i, text in enumerate(texts):
             size += len(text)
-            # words take ten times their text's memory, so only some texts are cut into words at a time
+            # words take several times their text's memory, so only some texts are cut into words at a time
             if size >= PART_CHARS or i == len(texts) - 1:
                 found += self._encode_part(texts[first:i + 1])
                 first, size = i + 1, 0
         return found
 
     def _encode_part(self, texts: list[str]) -> list[bytes]:
-        cut = [t.split(" ") for t in texts]
-        for words in cut:  # a text's first word has no blank before it, so it is kept under a name of its own
-            words[0] = FIRST + words[0]
-        needed = set().union(*cut)
-        new = needed - self.seen.keys()
+        # added tokens are cut out before anything else, so texts with one are encoded as a whole
+        marked = pa.array([FIRST if any(a in t for a in self.apart) else FIRST + t for t in texts],
+                          pa.large_string())
+        if self.finer:
+            for pattern, parted in CUTS:
+                marked = pc.replace_substring_regex(marked, pattern, parted)
+        cut = pc.split_pattern(marked, " ")
+        words = cut.flatten().dictionary_encode()
+        ids = self._ids_of(words.dictionary.to_numpy(zero_copy_only=False).tolist())
+        used, last = words.indices.to_numpy(), np.cumsum(pc.list_value_length(cut).to_numpy())
+        known = np.frombuffer(b"".join(ids), self.kind)
+        lengths = np.array(list(map(len, ids))) // self.kind.itemsize
+        # each word's ids are copied from where they stand in ``known`` to where they stand in the texts
+        sizes = lengths[used]
+        ends = np.cumsum(sizes)
+        moved = (np.cumsum(lengths) - lengths)[used] - (ends - sizes)
+        data = known[np.repeat(moved, sizes) + np.arange(ends[-1])].tobytes()
+        bounds = [0, *(ends[last - 1] * self.kind.itemsize).tolist()]
+        found = [data[a:b] for a, b in zip(bounds, bounds[1:])]
+        # texts with a word that has no ids of its own are encoded as a whole
+        odd = np.unique(np.searchsorted(last, np.flatnonzero(sizes == 0), side="right")).tolist()
+        for i, whole in zip(odd, self._encode([texts[i] for i in odd])):
+            found[i] = whole
+        return found
+
+    def _ids_of(self, words: list[str]) -> list[bytes]:
+        """Token ids of each word; none where they depend on what is beside the word."""
+        found = list(map(self.seen.get, words))
+        new = [w for w, ids in zip(words, found) if ids is None]
+        # blanks in a row are split by what follows them
+        made = {w: b"" for w in new if not w or w == FIRST or w.strip() != w and w != FIRST + "\n"}
+        first = [w for w in new if w[:1] == FIRST and w not in made]
+        later = [w for w in new if w[:1] != FIRST and w not in made]
+        made.update(zip(first, self._encode([w[1:] for w in first])))
+        made.update(zip(later, self._encode_words(later)))
+        found = [made[w] if ids is None else ids for w, ids in zip(words, found)]
         if len(self.seen) + len(new) > self.remembered:
-            self.seen.clear()
-            new = needed
-        # blanks in a row are split by what follows them, and added tokens are cut out before anything else
-        whole = {w for w in new if w in ("", FIRST) or w[0].isspace() or w[-1].isspace()
-                 or any(a in w for a in self.added)}
-        plain = list(new - whole)
-        self.seen |= dict(zip(plain, self._encode(
-            [w[1:] if w[0] == FIRST else " " + w for w in plain]))) | dict.fromkeys(whole)
-        found, odd = [], []
-        for i, words in enumerate(cut):
-            try:
-                found.append(b"".join(map(self.seen.__getitem__, words)))
-            except TypeError:  # a word without ids of its own: the text is encoded as a whole
-                found.append(b"")
-                odd.append(i)
-        for i, ids in zip(odd, self._encode([texts[i] for i in odd])):
-            found[i] = ids
+            self.seen = dict(zip(words, found))
+        else:
+            self.seen.update(made)
         return found
 
 

@@ -254,6 +254,25 @@ def test_token_records_cut_few_texts_into_words_at_a_time():
         tracemalloc.stop()
 
 
+def test_token_records_encode_a_word_once_whatever_is_beside_it():
+    encoder = token_records.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    encoder.encode([f"a {word}{sign} b" for word in ("apple", "pear", "plum") for sign in ".,;:!?)*$%"]
+                   + [f"a {word}\n{word} b" for word in ("apple", "pear", "plum")])
+    assert len(encoder.seen) < 20
+
+
+def test_token_records_equal_the_library_on_odd_texts():
+    import itertools
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    encoder = token_records.WordEncoder(path, remembered=50)
+    pieces_of_text = ["a", "don't", "'s", ".", "\n", " ", "\t", "\x0b", "\x85", "\u00a0", "é", "7", "_",
+                      "<|endoftext|>", token_records.FIRST]
+    texts = ["".join(t) for n in range(5) for t in itertools.product(pieces_of_text, repeat=n)][::3]
+    wanted = encoder.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    assert [np.frombuffer(i, encoder.kind).tolist() for i in encoder.encode(texts)] == [e.ids for e in wanted]
+
+
 def test_checksums_of_any_length():
     def plain(data):
         crc = 0xFFFFFFFF
